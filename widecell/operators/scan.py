@@ -96,13 +96,12 @@ def _every_bucket(buckets: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_salt")
 
 
-def live_puts(
+def hidden_flags(
     cells: DataFrame,
     put_filter: Column | None = None,
     buckets: int = SALT_BUCKETS,
-    keep_seq: bool = False,
 ) -> DataFrame:
-    """Apply delete markers: the puts no marker hides, every version kept.
+    """Each distinct put with three flags: hidden by a ``Delete``, a ``DeleteColumn``, a ``DeleteFamily``.
 
     ``cells`` may hold repeated coordinates; each put coordinate counts once
     with the value of its highest ``seq``.  ``Delete`` hides the put of its
@@ -113,6 +112,11 @@ def live_puts(
     ``put_filter`` restricts the puts before the shuffle (a time window, for
     instance); markers are never filtered by it, since a marker outside a
     window still hides puts inside it.
+
+    Puts are hash-partitioned once on ``(row_key, family, salt)``.  The exact
+    ``Delete`` markers carry the same salt, and the per-column and per-family
+    maxima are copied to every bucket, so the three joins reuse that one
+    partitioning (or broadcast the marker side when Spark finds it small).
     """
     keys = ["row_key", "family", "_salt"]
     puts = cells.filter(F.col("cell_type") == PUT)
@@ -124,10 +128,11 @@ def live_puts(
     puts = puts.groupBy(*keys, "qualifier", "ts").agg(
         F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")
     )
-
     exact = (
         markers.filter(F.col("cell_type") == DELETE)
         .select("row_key", "family", "qualifier", "ts", _salt(buckets))
+        .distinct()
+        .withColumn("_by_delete", F.lit(True))
     )
     per_column = (
         markers.filter(F.col("cell_type") == DELETE_COLUMN)
@@ -141,14 +146,32 @@ def live_puts(
         .agg(F.max("ts").alias("_family_ts"))
         .select("row_key", "family", "_family_ts", _every_bucket(buckets))
     )
-
-    live = (
-        puts.join(exact, [*keys, "qualifier", "ts"], "left_anti")
+    flagged = (
+        puts.join(exact, [*keys, "qualifier", "ts"], "left")
         .join(per_column, [*keys, "qualifier"], "left")
-        .filter(F.col("_column_ts").isNull() | (F.col("ts") > F.col("_column_ts")))
         .join(per_family, keys, "left")
-        .filter(F.col("_family_ts").isNull() | (F.col("ts") > F.col("_family_ts")))
     )
+    return flagged.select(
+        *VISIBLE_COLUMNS,
+        "seq",
+        F.coalesce(F.col("_by_delete"), F.lit(False)).alias("by_delete"),
+        F.coalesce(F.col("ts") <= F.col("_column_ts"), F.lit(False)).alias("by_column"),
+        F.coalesce(F.col("ts") <= F.col("_family_ts"), F.lit(False)).alias("by_family"),
+    )
+
+
+def live_puts(
+    cells: DataFrame,
+    put_filter: Column | None = None,
+    buckets: int = SALT_BUCKETS,
+    keep_seq: bool = False,
+) -> DataFrame:
+    """Apply delete markers: the puts no marker hides, every version kept.
+
+    See :func:`hidden_flags` for the rules and the plan.
+    """
+    flagged = hidden_flags(cells, put_filter=put_filter, buckets=buckets)
+    live = flagged.filter(~(F.col("by_delete") | F.col("by_column") | F.col("by_family")))
     cols = [*VISIBLE_COLUMNS, "seq"] if keep_seq else VISIBLE_COLUMNS
     return live.select(*cols)
 
