@@ -41,3 +41,51 @@ newest AS (
 )"""
 
 SCAN_CTES = "WITH " + ",".join([VALID_SOURCE, DEDUP, LIVE, NEWEST])
+
+
+def crc32_sql(hex_expr: str) -> str:
+    """CRC-32 (zlib/PNG) of the bytes whose upper-case hex is ``hex_expr``, bit by bit.
+
+    For reference queries only: it is slow, so use it on keys, not values.
+    """
+    h = hex_expr
+    return (
+        "xor(list_reduce("
+        f"list_transform(range(0, length({h}) * 4), "
+        f"lambda i: (('0x' || substr({h}, 2 * (i // 8) + 1, 2))::BIGINT >> (i % 8)) & 1), "
+        "lambda acc, b: xor(acc >> 1, (xor(acc, b) & 1) * 3988292384), "
+        "4294967295::BIGINT), 4294967295)"
+    )
+
+
+VALID_DEST = VALID_SOURCE.replace("valid AS", "dest_valid AS").replace("FROM source_cells", "FROM dest_cells")
+
+
+def scan_ctes(prefix: str, source: str) -> str:
+    """Deduplicate, apply deletes and keep the newest put per column of CTE ``source``,
+    as CTEs ``{prefix}_dedup``, ``{prefix}_live`` and ``{prefix}_newest``."""
+    return (
+        DEDUP.replace("dedup AS", f"{prefix}_dedup AS").replace("FROM valid", f"FROM {source}")
+        + ","
+        + LIVE.replace("live AS", f"{prefix}_live AS").replace("FROM dedup", f"FROM {prefix}_dedup")
+        + ","
+        + NEWEST.replace("newest AS", f"{prefix}_newest AS").replace("FROM live", f"FROM {prefix}_live")
+    )
+
+
+# The cells the standard copy writes: families d, tx (as orders), ui and err, newest live put.
+COPIED = """
+copied AS (
+  SELECT row_key, CASE WHEN family = 'tx' THEN 'orders' ELSE family END AS family, qualifier, ts, value
+  FROM newest WHERE family IN ('d', 'tx', 'ui', 'err')
+)"""
+
+# The destination's default scan over the copied families.
+ACTUAL = """
+actual AS (
+  SELECT row_key, family, qualifier, ts, value FROM dest_newest WHERE family IN ('d', 'orders', 'ui', 'err')
+)"""
+
+EXPECTED_AND_ACTUAL = (
+    "WITH " + ",".join([VALID_SOURCE, DEDUP, LIVE, NEWEST, COPIED, VALID_DEST, scan_ctes("dest", "dest_valid"), ACTUAL])
+)
