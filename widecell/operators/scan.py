@@ -36,7 +36,7 @@ from widecell.model import (
 )
 
 # Salt buckets that one (row_key, family) is spread over during delete resolution.
-SALT_BUCKETS = 16
+SALT_BUCKETS = 8
 
 
 def filter_row_range(cells: DataFrame, start: str | bytes | None = None, stop: str | bytes | None = None) -> DataFrame:

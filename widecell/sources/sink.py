@@ -25,6 +25,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
+        self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -60,15 +61,10 @@ class FileSystem:
         if not self.exists(path):
             return None
         stream = self._fs.open(self._Path(path))
-        chunks = []
-        buf = bytearray(4096)
-        while True:
-            n = stream.read(buf)
-            if n is None or n <= 0:
-                break
-            chunks.append(bytes(buf[:n]))
-        stream.close()
-        return b"".join(chunks).decode("utf-8")
+        try:
+            return str(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
 
 
 def _staging(target: str) -> str:
@@ -145,16 +141,25 @@ class VersionedTable:
         text = self.fs.read_text(f"{self.root}/{self.POINTER}")
         return text.strip() if text else None
 
-    def read(self) -> DataFrame:
+    def location(self) -> str:
         version = self.current()
         if version is None:
             raise FileNotFoundError(f"{self.root} has no committed version")
-        return self.spark.read.parquet(f"{self.root}/{version}")
+        return version if "/" in version else f"{self.root}/{version}"
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.location())
+
+    def adopt(self, location: str) -> None:
+        """Make existing data at ``location`` the first version, without copying it."""
+        if self.current() is not None:
+            raise FileExistsError(f"{self.root} already has a version")
+        self.fs.write_text(f"{self.root}/{self.POINTER}", location)
 
     def commit(self, cells: DataFrame) -> str:
         """Write ``cells`` as a new version and make it current; returns its name."""
         previous = self.current()
-        number = int(previous.split("-")[1]) + 1 if previous else 1
+        number = int(previous.split("-")[1]) + 1 if previous and previous.startswith("v-") else 1
         version = f"v-{number:08d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.root}/{version}"
         clustered = cluster_by_key(cells)
