@@ -140,12 +140,8 @@ class CopySpec:
             return None
         pairs = []
         for item in text.split(","):
-            item = item.strip()
-            if not item:
-                continue
-            src, _, dst = item.partition(":")
-            src, dst = src.strip(), dst.strip()
-            pairs.append((src, dst or src))
+            src, sep, dst = item.strip().partition(":")
+            pairs.append((src.strip(), dst.strip() if sep else src.strip()))
         return tuple(pairs)
 
     @property
