@@ -32,6 +32,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
+    def is_directory(self, path: str) -> bool:
+        return bool(self._fs.exists(self._Path(path)) and self._fs.getFileStatus(self._Path(path)).isDirectory())
+
     def rename(self, src: str, dst: str) -> None:
         if not self._fs.rename(self._Path(src), self._Path(dst)):
             raise OSError(f"could not move {src} to {dst}")
@@ -156,13 +159,26 @@ class VersionedTable:
             raise FileExistsError(f"{self.root} already has a version")
         self.fs.write_text(f"{self.root}/{self.POINTER}", location)
 
-    def commit(self, cells: DataFrame) -> str:
-        """Write ``cells`` as a new version and make it current; returns its name."""
+    def last_batch(self) -> int:
+        """The streaming batch id recorded with the current version, or -1."""
+        version = self.current() or ""
+        tail = version.rsplit("-b", 1)
+        return int(tail[1]) if version.startswith("v-") and len(tail) == 2 and tail[1].isdigit() else -1
+
+    def commit(self, cells: DataFrame, batch_id: int | None = None) -> str:
+        """Write ``cells`` as a new version and make it current; returns its name.
+
+        With a ``batch_id`` (from ``foreachBatch``) the id is recorded in the
+        version name, so a batch replayed after a restart can be recognised.
+        Tables with a ``row_key`` are written key-clustered.
+        """
         previous = self.current()
         number = int(previous.split("-")[1]) + 1 if previous and previous.startswith("v-") else 1
         version = f"v-{number:08d}-{uuid.uuid4().hex[:8]}"
+        if batch_id is not None:
+            version += f"-b{batch_id}"
         target = f"{self.root}/{version}"
-        clustered = cluster_by_key(cells)
-        publish(self.spark, lambda path: clustered.write.mode("errorifexists").parquet(path), target)
+        out = cluster_by_key(cells) if "row_key" in cells.columns else cells
+        publish(self.spark, lambda path: out.write.mode("errorifexists").parquet(path), target)
         self.fs.write_text(f"{self.root}/{self.POINTER}", version)
         return version
