@@ -12,7 +12,7 @@ from widecell.functions.keys import salted_key, uint_be_bytes
 from widecell.model import CELL_COLUMNS
 from widecell.operators import ranges as R
 from widecell.operators import scan as S
-from widecell.plans.sql import DEDUP, VALID_SOURCE
+from widecell.plans.sql import DEDUP, SCAN_CTES, VALID_SOURCE, crc32_sql
 from widecell.sources import tables as src
 
 RANGE_SCHEMA = T.StructType(
@@ -145,6 +145,18 @@ def region_cell_counts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+SALT_BUCKET_BALANCE_SQL = SCAN_CTES + """,
+keys AS (SELECT DISTINCT row_key FROM newest),
+salts AS (SELECT row_key, unhex(right(printf('%08X', """ + crc32_sql("hex(row_key)") + """), 2) || hex(row_key)) AS salted
+          FROM keys),
+regions AS (SELECT * FROM table_regions WHERE table_name = 'activity_new' AND state = 'OPEN')
+SELECT r.region_name, count(DISTINCT s.salted) AS rows, count(s.salted) AS cells
+FROM regions r LEFT JOIN (newest n JOIN salts s USING (row_key))
+  ON s.salted >= r.start_key AND (octet_length(r.end_key) = 0 OR s.salted < r.end_key)
+GROUP BY r.region_name
+"""
+
+
 def salt_bucket_balance(spark: SparkSession, tables: str, n: int = 1) -> DataFrame:
     """How a one-byte key salt spreads the visible rows over the destination's pre-split regions."""
     regions = source_regions(spark, tables, "activity_new")
@@ -159,6 +171,19 @@ def salt_bucket_balance(spark: SparkSession, tables: str, n: int = 1) -> DataFra
     )
 
 
+SALT_ROW_KEYS_RUNNING_SQL = "WITH " + VALID_SOURCE + """,
+regions AS (SELECT * FROM table_regions WHERE table_name = 'activity' AND state = 'OPEN'),
+keys AS (
+  SELECT r.region_name, k.row_key,
+         string_agg(hex(k.row_key), '') OVER (PARTITION BY r.region_name ORDER BY k.row_key) AS prefix_hex
+  FROM (SELECT DISTINCT row_key FROM valid) k JOIN regions r
+    ON k.row_key >= r.start_key AND (octet_length(r.end_key) = 0 OR k.row_key < r.end_key))
+SELECT region_name, row_key,
+       unhex(right(printf('%08X', """ + crc32_sql("prefix_hex") + """), 4) || hex(row_key)) AS salted_key
+FROM keys
+"""
+
+
 def salt_row_keys_running(spark: SparkSession, tables: str, n: int = 2) -> DataFrame:
     """Running salt per source region: each key prefixed by a CRC-32 over all earlier keys of its region."""
     regions = source_regions(spark, tables)

@@ -48,7 +48,7 @@ FROM live GROUP BY family, day
 def daily_cell_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Live cells and distinct rows per family and UTC day of the version timestamp."""
     live = S.live_puts(src.source_cells(spark, tables))
-    day = F.to_date(F.timestamp_millis("ts"))
+    day = F.date_from_unix_date(F.floor(F.col("ts") / 86_400_000).cast("int"))
     return live.groupBy("family", day.alias("day")).agg(
         F.count("*").alias("cells"), F.count_distinct("row_key").alias("rows")
     )

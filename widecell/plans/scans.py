@@ -16,7 +16,7 @@ from widecell.functions.keys import has_prefix, key_lit
 from widecell.model import CELL_COLUMNS, COORDINATE
 from widecell.operators import scan as S
 from widecell.operators import transform as X
-from widecell.plans.sql import DEDUP, LIVE, NEWEST, SCAN_CTES, VALID_SOURCE
+from widecell.plans.sql import DEDUP, LIVE, NEWEST, SCAN_CTES, VALID_SOURCE, crc32_sql
 from widecell.session import new_work_folder
 from widecell.sources import tables as src
 
@@ -160,6 +160,13 @@ def snapshot_as_of(spark: SparkSession, tables: str, instant: int = 171979200000
     return S.default_scan(cells)
 
 
+SAMPLE_ROWS_BY_KEY_HASH_SQL = SCAN_CTES + """,
+keys AS (SELECT DISTINCT row_key FROM newest),
+sampled AS (SELECT row_key FROM keys WHERE """ + crc32_sql("hex(row_key)") + """ % 100 = 0)
+SELECT * FROM newest WHERE row_key IN (SELECT row_key FROM sampled)
+"""
+
+
 def sample_rows_by_key_hash(spark: SparkSession, tables: str, modulus: int = 100) -> DataFrame:
     """Whole rows whose key's CRC-32 is divisible by ``modulus``: a repeatable sample.
 
@@ -195,6 +202,15 @@ def rename_families_merge(spark: SparkSession, tables: str) -> DataFrame:
     return X.merge_families(src.source_cells(spark, tables), {"tx": "orders", "ui": "orders"})
 
 
+SALT_ROW_KEYS_SQL = "WITH " + VALID_SOURCE + """,
+keys AS (SELECT DISTINCT row_key FROM valid),
+salts AS (SELECT row_key, unhex(right(printf('%08X', """ + crc32_sql("hex(row_key)") + """), 4) || hex(row_key)) AS salted
+          FROM keys)
+SELECT s.salted AS row_key, v.family, v.qualifier, v.ts, v.cell_type, v.value, v.seq
+FROM valid v JOIN salts s USING (row_key)
+"""
+
+
 def salt_row_keys(spark: SparkSession, tables: str, n: int = 2) -> DataFrame:
     """Source cells with each key prefixed by ``n`` bytes of its own CRC-32."""
     return X.salt_row_keys(src.source_cells(spark, tables), n).select(*CELL_COLUMNS)
@@ -212,6 +228,13 @@ def cells_to_puts(spark: SparkSession, tables: str) -> DataFrame:
     return X.cells_to_puts(S.dedup_coordinates(src.source_cells(spark, tables)))
 
 
+GROUP_ROWS_SQL = SCAN_CTES + """
+SELECT row_key, list(struct_pack(family := family, qualifier := qualifier, ts := ts, value := value)
+                     ORDER BY family, qualifier, ts DESC) AS cells
+FROM newest GROUP BY row_key
+"""
+
+
 def group_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Each row's visible cells as one record in the store's cell order."""
     return X.group_rows(S.default_scan(src.source_cells(spark, tables)))

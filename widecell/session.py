@@ -8,6 +8,7 @@ was committed.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,17 +34,20 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error when unset."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
+
+    When neither is set, a single-machine session (``local`` master) gets a
+    fresh folder of its own; on a cluster the setting is required, since
+    writing jobs need a folder every executor sees.
+    """
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        root = tempfile.mkdtemp(prefix="widecell-checkpoints-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
