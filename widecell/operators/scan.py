@@ -131,6 +131,7 @@ def hidden_flags(
     exact = (
         markers.filter(F.col("cell_type") == DELETE)
         .select("row_key", "family", "qualifier", "ts", _salt(buckets))
+        .repartition(*keys)
         .distinct()
         .withColumn("_by_delete", F.lit(True))
     )
