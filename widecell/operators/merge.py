@@ -24,7 +24,7 @@ def upsert_cells(dest: DataFrame, incoming: DataFrame) -> DataFrame:
         incoming.select(*COORDINATE, "value", "seq", F.lit(1).alias("_incoming"))
     )
     order = F.struct("_incoming", "seq")
-    return both.groupBy(*COORDINATE).agg(
+    return S.by_version(both).groupBy(*COORDINATE).agg(
         F.max_by("value", order).alias("value"), F.max(order)["seq"].alias("seq")
     ).select(*COORDINATE, "value", "seq")
 

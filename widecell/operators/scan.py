@@ -78,12 +78,23 @@ def select_families(cells: DataFrame, families: Iterable[str] | None = None) ->
     return cells.filter(F.col("family").isin(*names))
 
 
-def dedup_coordinates(cells: DataFrame) -> DataFrame:
-    """One row per coordinate ``(row_key, family, qualifier, ts, cell_type)``, from its highest ``seq``.
+# Hash key for resolving repeated coordinates: a hot column still spreads by version.
+VERSION_KEY = ["row_key", "family", "qualifier", "ts"]
+
+
+def by_version(cells: DataFrame) -> DataFrame:
+    """Hash-partition on ``(row_key, family, qualifier, ts)`` ahead of a coordinate dedup.
 
-    An aggregation, so duplicates are combined map-side before the shuffle.
+    Repeats are rare, so combining them map-side would sort every value for
+    almost no reduction; shuffling first lets the dedup run in one pass per
+    partition.
     """
-    return cells.groupBy(*COORDINATE).agg(
+    return cells.repartition(*VERSION_KEY)
+
+
+def dedup_coordinates(cells: DataFrame) -> DataFrame:
+    """One row per coordinate ``(row_key, family, qualifier, ts, cell_type)``, from its highest ``seq``."""
+    return by_version(cells).groupBy(*COORDINATE).agg(
         F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")
     ).select(*COORDINATE, "value", "seq")
 
@@ -194,7 +205,7 @@ def newest_versions(cells: DataFrame, n: int | None, partition: list[str] | None
 def latest_versions(cells: DataFrame, n: int | None = 1) -> DataFrame:
     """The ``n`` newest puts of each column, markers ignored; equal coordinates count once."""
     puts = cells.filter(F.col("cell_type") == PUT)
-    puts = puts.groupBy(*COLUMN_KEY, "ts").agg(F.max_by("value", "seq").alias("value"))
+    puts = by_version(puts).groupBy(*COLUMN_KEY, "ts").agg(F.max_by("value", "seq").alias("value"))
     return newest_versions(puts, n).select(*VISIBLE_COLUMNS)
 
 

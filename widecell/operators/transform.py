@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from widecell.functions.keys import check_salt_width, salt_of, salted_key, strip_prefix
 from widecell.model import COORDINATE, PUT
+from widecell.operators.scan import by_version
 
 
 def rename_families(cells: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -31,7 +32,7 @@ def merge_families(cells: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     Cells that then share a coordinate count once, with the value and
     ``seq`` of the highest ``seq`` among them.
     """
-    renamed = rename_families(cells, mapping)
+    renamed = by_version(rename_families(cells, mapping))
     return renamed.groupBy(*COORDINATE).agg(
         F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")
     ).select(*COORDINATE, "value", "seq")

@@ -289,7 +289,7 @@ def merge_edits(cells: DataFrame, edits: DataFrame) -> DataFrame:
         edits.select(*CELL_COLUMNS, F.lit(1).alias("_prio"))
     )
     order = F.struct("_prio", "seq")
-    return both.groupBy(*COORDINATE).agg(
+    return S.by_version(both).groupBy(*COORDINATE).agg(
         F.max_by("value", order).alias("value"), F.max(order)["seq"].alias("seq")
     ).select(*CELL_COLUMNS)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,7 +122,7 @@ BATCH_SCHEMA = T.StructType(
 )
 
 
-def copy_specs_batch(spark: SparkSession, tables: str) -> DataFrame:
+def copy_specs_batch(spark: SparkSession, tables: str, parallel: int = 4) -> DataFrame:
     """Run every valid copy request into its own folder and report what each wrote.
 
     Requests form a small control table; each valid one becomes one copy
@@ -131,11 +133,15 @@ def copy_specs_batch(spark: SparkSession, tables: str) -> DataFrame:
     checked = specs.join(validate_specs(specs, families).filter("valid").select("spec_id"), "spec_id")
     cells = src.source_cells(spark, tables)
     regions = R.collect_regions(src.open_regions(spark, tables, "activity"))
-    results = []
-    for row in checked.orderBy("spec_id").collect():
+
+    def run(row) -> tuple[int, int, int]:
         spec = spec_of(row)
         ranges = R.split_regions(regions, spec.region_split) if spec.region_split else regions
         target = new_work_folder(spark, f"spec-{row.spec_id}")
         done = run_copy(cells, spec, target, families, row.source_table, row.target_table, ranges)
-        results.append((row.spec_id, done.rows_copied, done.cells_copied))
+        return row.spec_id, done.rows_copied, done.cells_copied
+
+    # Requests are independent jobs; a few run at once so small ones fill idle executors.
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(run, checked.orderBy("spec_id").collect()))
     return spark.createDataFrame(results, BATCH_SCHEMA)

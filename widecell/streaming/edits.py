@@ -172,7 +172,7 @@ def apply_edits(current: DataFrame, edits: DataFrame) -> DataFrame:
     """
     both = current.select(*TABLE_COLUMNS).unionByName(edits.select(*TABLE_COLUMNS))
     order = F.struct(F.col("edit_id").isNotNull(), "edit_id", "seq")
-    best = both.groupBy(*COORDINATE).agg(F.max_by(F.struct("value", "seq", "edit_id"), order).alias("_b"))
+    best = S.by_version(both).groupBy(*COORDINATE).agg(F.max_by(F.struct("value", "seq", "edit_id"), order).alias("_b"))
     return best.select(*COORDINATE, "_b.value", "_b.seq", "_b.edit_id")
 
 
