@@ -163,3 +163,26 @@ def test_split_points_bracket_their_targets(spark, sf):
         lo = sum(n for k, n in counts if k < b)
         hi = sum(n for k, n in counts if k <= b)
         assert lo - 0.01 * total <= i * total / 16 <= hi + 0.01 * total
+
+
+def test_running_crc_carries_a_range_across_partitions(spark):
+    import random
+
+    rng = random.Random(7)
+    keys = sorted({rng.randbytes(rng.randint(1, 12)) for _ in range(600)})
+    rows = [(0 if k < b"\x40" else 1 if k < b"\xc0" else 2, bytearray(k)) for k in keys]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        df = spark.createDataFrame(rows, "range_id int, row_key binary")
+        got = {(r.range_id, bytes(r.row_key)): r.crc for r in R.running_crc(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want, state, current = {}, 0, None
+    for rid, key in rows:
+        state = 0 if rid != current else state
+        current = rid
+        state = zlib.crc32(bytes(key), state)
+        want[(rid, bytes(key))] = state
+    assert got == want

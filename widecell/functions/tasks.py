@@ -17,6 +17,92 @@ from pyspark import TaskContext
 from pyspark import cloudpickle
 
 RUNNING_CRC_SCHEMA = "range_id INT, row_key BINARY, crc BIGINT"
+SEGMENT_SCHEMA = "part INT, position INT, range_id INT, crc BIGINT, length BIGINT"
+
+
+def _gf2_times(matrix: list[int], vector: int) -> int:
+    total, i = 0, 0
+    while vector:
+        if vector & 1:
+            total ^= matrix[i]
+        vector >>= 1
+        i += 1
+    return total
+
+
+def _gf2_square(matrix: list[int]) -> list[int]:
+    return [_gf2_times(matrix, matrix[n]) for n in range(32)]
+
+
+def crc32_combine(crc1: int, crc2: int, length2: int) -> int:
+    """The CRC-32 of ``A + B`` from ``crc(A)``, ``crc(B)`` and ``len(B)``.
+
+    Appending ``B`` acts on the state of ``A`` as a linear map over GF(2)
+    (advance by ``len(B)`` zero bytes); the map is built by repeated squaring
+    of the one-zero-bit operator, so the cost grows with ``log(len(B))``.
+    """
+    if length2 <= 0:
+        return crc1
+    odd = [0xEDB88320] + [1 << n for n in range(31)]
+    even = _gf2_square(odd)
+    odd = _gf2_square(even)
+    while True:
+        even = _gf2_square(odd)
+        if length2 & 1:
+            crc1 = _gf2_times(even, crc1)
+        length2 >>= 1
+        if not length2:
+            break
+        odd = _gf2_square(even)
+        if length2 & 1:
+            crc1 = _gf2_times(odd, crc1)
+        length2 >>= 1
+        if not length2:
+            break
+    return crc1 ^ crc2
+
+
+def segment_crcs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per run of equal ``range_id`` in the partition: its CRC-32 from zero and its byte length."""
+    part = TaskContext.get().partitionId()
+    segments: list[list[int]] = []
+    for batch in batches:
+        for rid, key in zip(batch.column("range_id").to_pylist(), batch.column("row_key").to_pylist()):
+            if not segments or segments[-1][0] != rid:
+                segments.append([rid, 0, 0])
+            seg = segments[-1]
+            seg[1] = zlib.crc32(key, seg[1])
+            seg[2] += len(key)
+    yield pa.RecordBatch.from_arrays(
+        [
+            pa.array([part] * len(segments), pa.int32()),
+            pa.array(list(range(len(segments))), pa.int32()),
+            pa.array([s[0] for s in segments], pa.int32()),
+            pa.array([s[1] for s in segments], pa.int64()),
+            pa.array([s[2] for s in segments], pa.int64()),
+        ],
+        names=["part", "position", "range_id", "crc", "length"],
+    )
+
+
+def running_crc_from(starts: dict[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like :func:`running_crc`, but the partition's first range continues from ``starts[partition]``."""
+    part = TaskContext.get().partitionId()
+    current, state, first = None, 0, True
+    for batch in batches:
+        ranges = batch.column("range_id").to_pylist()
+        keys = batch.column("row_key").to_pylist()
+        out = []
+        for rid, key in zip(ranges, keys):
+            if rid != current:
+                current, state = rid, (starts.get(part, 0) if first else 0)
+                first = False
+            state = zlib.crc32(key, state)
+            out.append(state)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("range_id"), batch.column("row_key"), pa.array(out, pa.int64())],
+            names=["range_id", "row_key", "crc"],
+        )
 LOCAL_CUMSUM_SCHEMA = "row_key BINARY, cells BIGINT, _part INT, _local BIGINT"
 
 

@@ -8,6 +8,7 @@ cells themselves never leave the executors.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -79,16 +80,39 @@ def split_regions(regions: Sequence[Region], n: int) -> list[SubRange]:
     return out
 
 
-def running_crc(keys: DataFrame, ranges: int) -> DataFrame:
-    """Per range, the CRC-32 over the concatenation of its keys up to each key.
+def running_crc(keys: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Per range, the CRC-32 over the concatenation of its keys up to each key, in key order.
 
-    ``keys`` holds distinct ``(range_id, row_key)``.  Each range goes to its own
-    partition, keys are sorted there, and one Arrow pass carries the checksum
-    from key to key, restarting at every range.
+    ``keys`` holds distinct ``(range_id, row_key)``.  A scan in two passes, so
+    one large range is spread over many tasks: keys are range-partitioned
+    and sorted (and checkpointed, fixing the partitions); the first pass
+    gives every partition's checksum and byte length per range; the driver
+    chains those small summaries (one row per partition and range) with
+    CRC-32 combination; the second pass recomputes each partition from the
+    state its range had reached.  ``ranges`` is accepted for symmetry with
+    the range tagging and not needed.
     """
-    ordered = keys.select("range_id", "row_key").repartitionById(max(1, ranges), F.col("range_id"))
-    ordered = ordered.sortWithinPartitions("range_id", "row_key")
-    return ordered.mapInArrow(tasks.running_crc, tasks.RUNNING_CRC_SCHEMA)
+    ordered = (
+        keys.select("range_id", "row_key")
+        .repartitionByRange("range_id", "row_key")
+        .sortWithinPartitions("range_id", "row_key")
+        .checkpoint()
+    )
+    summary = ordered.mapInArrow(tasks.segment_crcs, tasks.SEGMENT_SCHEMA).collect()
+    starts: dict[int, int] = {}
+    carry_range, carry_state = None, 0
+    for part in sorted({r.part for r in summary}):
+        segments = sorted((r for r in summary if r.part == part), key=lambda r: r.position)
+        head = segments[0]
+        start = carry_state if head.range_id == carry_range else 0
+        starts[part] = start
+        tail = segments[-1]
+        if len(segments) == 1:
+            carry_state = tasks.crc32_combine(start, tail.crc, tail.length)
+        else:
+            carry_state = tail.crc
+        carry_range = tail.range_id
+    return ordered.mapInArrow(partial(tasks.running_crc_from, starts), tasks.RUNNING_CRC_SCHEMA)
 
 
 def cumulative_counts(key_counts: DataFrame) -> DataFrame:

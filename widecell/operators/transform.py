@@ -67,7 +67,7 @@ def cells_to_puts(cells: DataFrame) -> DataFrame:
     put wins; markers alone there give one empty put.  Expects at most one put
     per such key (deduplicated cells).
     """
-    return cells.groupBy("row_key", "family", "qualifier", "ts").agg(
+    return by_version(cells).groupBy("row_key", "family", "qualifier", "ts").agg(
         F.coalesce(F.max(F.when(F.col("cell_type") == PUT, F.col("value"))), F.lit(bytearray())).alias("value")
     )
 

@@ -92,16 +92,38 @@ FROM puts p GROUP BY family
 """
 
 
+# Versions of a column are cut into hourly chunks for the late-write test.
+CHUNK_MS = 3_600_000
+
+
 def late_write_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per family: puts, and puts written after a newer version of their column existed.
 
     A put is late when a put of its column with a larger ``ts`` has a smaller
-    ``seq``: a running minimum of ``seq`` over the column's versions, newest first.
+    ``seq``.  The test is a running minimum of ``seq`` from the newest version
+    down, done in two levels so a column with a deep history is never one
+    window: within each hour of versions, and across the column's hourly
+    minima (one row per hour).
     """
     cells = src.source_cells(spark, tables).filter(F.col("cell_type") == PUT)
     puts = cells.groupBy(*COLUMN_KEY, "ts").agg(F.max("seq").alias("seq"))
-    newer = Window.partitionBy(*COLUMN_KEY).orderBy(F.col("ts").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    flagged = puts.withColumn("_late", F.coalesce(F.min("seq").over(newer) < F.col("seq"), F.lit(False)))
+    puts = puts.withColumn("_chunk", F.floor(F.col("ts") / CHUNK_MS))
+    chunk_key = [*COLUMN_KEY, "_chunk"]
+    newer_here = Window.partitionBy(*chunk_key).orderBy(F.col("ts").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    newer_chunks = Window.partitionBy(*COLUMN_KEY).orderBy(F.col("_chunk").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    minima = puts.groupBy(*chunk_key).agg(F.min("seq").alias("_chunk_min"))
+    after = minima.select(*chunk_key, F.min("_chunk_min").over(newer_chunks).alias("_after_min"))
+    flagged = (
+        puts.withColumn("_here_min", F.min("seq").over(newer_here))
+        .join(after, chunk_key)
+        .withColumn(
+            "_late",
+            F.coalesce(F.col("_here_min") < F.col("seq"), F.lit(False))
+            | F.coalesce(F.col("_after_min") < F.col("seq"), F.lit(False)),
+        )
+    )
     return flagged.groupBy("family").agg(F.count("*").alias("puts"), F.count_if("_late").alias("late_puts"))
 
 

@@ -90,7 +90,7 @@ class ResumableCopy:
         planned = planned.select(*WRITTEN_COLUMNS, range_index(F.col("source_key"), starts).alias("_unit"))
         attempt = uuid.uuid4().hex[:12]
         staged = f"{self.target}/_attempt-{attempt}"
-        clustered = sink.cluster_by_key(planned)
+        clustered = sink.cluster_by_cell(planned)
         clustered.write.mode("errorifexists").partitionBy("_unit").parquet(staged)
         present = {int(n.split("=", 1)[1]) for n in self.fs.list(staged) if n.startswith("_unit=")}
         for i in todo:

@@ -91,18 +91,29 @@ def publish(spark: SparkSession, df_writer_fn, target: str) -> None:
             fs.delete(staging)
 
 
-def cluster_by_key(cells: DataFrame, sort: Sequence[str] = ("row_key", "family", "qualifier")) -> DataFrame:
+def _cell_order(cells: DataFrame) -> list:
+    order = [F.col(c).asc() for c in ("row_key", "family", "qualifier") if c in cells.columns]
+    if "ts" in cells.columns:
+        order.append(F.col("ts").desc())
+    return order
+
+
+def cluster_by_key(cells: DataFrame) -> DataFrame:
     """Range-partition on ``row_key`` and sort each partition, newest version first.
 
     Each partition holds a contiguous key range and all cells of its keys,
     so every written file covers a disjoint key range and one row never
     spans files.  The ranges come from Spark's sampled range bounds, which
-    spread keys evenly even when the key space is skewed.
+    spread keys evenly; a single very large row stays in one task.
     """
-    order = [F.col(c).asc() for c in sort]
-    if "ts" in cells.columns:
-        order.append(F.col("ts").desc())
-    return cells.repartitionByRange("row_key").sortWithinPartitions(*order)
+    return cells.repartitionByRange("row_key").sortWithinPartitions(*_cell_order(cells))
+
+
+def cluster_by_cell(cells: DataFrame) -> DataFrame:
+    """Range-partition on the whole cell order, so files stay sorted and disjoint
+    while a very large row is split over several tasks and files."""
+    order = _cell_order(cells)
+    return cells.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def write_table(cells: DataFrame, target: str) -> None:
@@ -117,11 +128,11 @@ def write_by_ranges(cells: DataFrame, target: str, boundaries: Sequence[bytes])
 
     ``boundaries`` are the sorted non-empty start keys of a tiling; each range
     gets its own ``range_id=<n>`` folder, and within a file rows are sorted
-    by key.  Partitioning is by sampled key ranges, so a large range is
-    written by several tasks in parallel.
+    by key.  Partitioning is by sampled ranges of the cell order, so a large
+    range, or a single very large row, is written by several tasks in parallel.
     """
     spark = cells.sparkSession
-    tagged = cluster_by_key(cells.withColumn("range_id", range_index(F.col("row_key"), boundaries)))
+    tagged = cluster_by_cell(cells.withColumn("range_id", range_index(F.col("row_key"), boundaries)))
     publish(spark, lambda path: tagged.write.mode("errorifexists").partitionBy("range_id").parquet(path), target)
 
 
@@ -178,7 +189,7 @@ class VersionedTable:
         if batch_id is not None:
             version += f"-b{batch_id}"
         target = f"{self.root}/{version}"
-        out = cluster_by_key(cells) if "row_key" in cells.columns else cells
+        out = cluster_by_cell(cells) if "row_key" in cells.columns else cells
         publish(self.spark, lambda path: out.write.mode("errorifexists").parquet(path), target)
         self.fs.write_text(f"{self.root}/{self.POINTER}", version)
         return version
