@@ -266,3 +266,68 @@ def checksums_of(visible: DataFrame) -> DataFrame:
         F.pmod(F.sum(cell_crc32()), F.lit(1 << 32)).cast("bigint").alias("digest"),
     )
 
+
+
+def family_settings(spark: SparkSession, tables: str, table: str = "activity") -> dict[str, tuple]:
+    """Family name to ``(max_versions, ttl_seconds)`` for one table of the family catalog."""
+    rows = (
+        src.read_families(spark, src.table_path(tables, "table_families"))
+        .filter(F.col("table_name") == table)
+        .select("family", "max_versions", "ttl_seconds")
+        .collect()
+    )
+    return {r.family: (r.max_versions, r.ttl_seconds) for r in rows}
+
+
+def _setting(settings: dict[str, tuple], index: int) -> F.Column:
+    pairs = [(f, s[index]) for f, s in sorted(settings.items()) if s[index] is not None]
+    if not pairs:
+        return F.lit(None)
+    return F.element_at(F.create_map(*[F.lit(x) for kv in pairs for x in kv]), F.col("family"))
+
+
+TTL_EXPIRY_REPORT_SQL = "WITH " + ",".join([VALID_SOURCE, DEDUP, LIVE]) + """,
+fam AS (SELECT family, ttl_seconds FROM table_families WHERE table_name = 'activity'),
+flagged AS (
+  SELECT l.family, octet_length(l.value) AS size,
+         f.ttl_seconds IS NOT NULL AND l.ts < 1735689600000 - 1000 * f.ttl_seconds AS expiring
+  FROM live l LEFT JOIN fam f USING (family))
+SELECT family, count(*) AS live_puts, count(*) FILTER (WHERE expiring) AS expiring_puts,
+       coalesce(sum(size) FILTER (WHERE expiring), 0)::BIGINT AS expiring_bytes
+FROM flagged GROUP BY family
+"""
+
+
+def ttl_expiry_report(spark: SparkSession, tables: str, now_ms: int = 1735689600000) -> DataFrame:
+    """Per family: live puts, and the puts (and bytes) a compaction at ``now_ms`` would expire by TTL."""
+    ttl = _setting(family_settings(spark, tables), 1).cast("bigint")
+    live = S.live_puts(src.source_cells(spark, tables))
+    expiring = F.coalesce(F.col("ts") < F.lit(now_ms) - ttl * 1000, F.lit(False))
+    return live.groupBy("family").agg(
+        F.count("*").alias("live_puts"),
+        F.count_if(expiring).alias("expiring_puts"),
+        F.coalesce(F.sum(F.when(expiring, F.length("value"))), F.lit(0)).cast("bigint").alias("expiring_bytes"),
+    )
+
+
+VERSION_CAP_EXCESS_SQL = "WITH " + ",".join([VALID_SOURCE, DEDUP, LIVE]) + """,
+fam AS (SELECT family, max_versions FROM table_families WHERE table_name = 'activity'),
+depth AS (SELECT family, count(*) AS versions FROM live GROUP BY row_key, family, qualifier)
+SELECT d.family, count(*) AS columns,
+       count(*) FILTER (WHERE f.max_versions IS NOT NULL AND d.versions > f.max_versions) AS columns_over_cap,
+       coalesce(sum(greatest(d.versions - f.max_versions, 0)), 0)::BIGINT AS excess_versions
+FROM depth d LEFT JOIN fam f USING (family) GROUP BY d.family
+"""
+
+
+def version_cap_excess(spark: SparkSession, tables: str) -> DataFrame:
+    """Per family: columns, columns holding more live versions than the family keeps, and the excess."""
+    cap = _setting(family_settings(spark, tables), 0)
+    live = S.live_puts(src.source_cells(spark, tables))
+    depth = live.groupBy(*COLUMN_KEY).agg(F.count("*").alias("versions"))
+    over = F.coalesce(F.col("versions") > cap, F.lit(False))
+    return depth.groupBy("family").agg(
+        F.count("*").alias("columns"),
+        F.count_if(over).alias("columns_over_cap"),
+        F.coalesce(F.sum(F.greatest(F.col("versions") - cap, F.lit(0))), F.lit(0)).cast("bigint").alias("excess_versions"),
+    )
