@@ -63,24 +63,23 @@ def test_replication_restarts_without_losing_or_reapplying(spark, sf, tmp_path,
     from widecell.sources import tables as src
 
     log, arrive = split_log
-    table = sink.VersionedTable(spark, str(tmp_path / "dest"))
-    start = src.read_cells(spark, src.table_path(sf, "dest_cells")).withColumn("edit_id", F.lit(None).cast("bigint"))
-    table.commit(E.apply_edits(start.limit(0), start))
+    table = E.EditTable(spark, str(tmp_path / "dest"))
+    table.start(src.read_cells(spark, src.table_path(sf, "dest_cells")).withColumn("edit_id", F.lit(None).cast("bigint")))
     ck = str(tmp_path / "ck")
     arrive(2)
     E.run_until_caught_up(E.start_replication(spark, log, table, ck))
     arrive(0)
     arrive(1)
-    E.run_until_caught_up(E.start_replication(spark, log, table, ck, max_files_per_trigger=1))
+    E.run_until_caught_up(E.start_replication(spark, log, table, ck, max_files_per_trigger=1, compact_every=2))
+    E.run_until_caught_up(E.start_replication(spark, log, table, ck))
     got = table.read().select("row_key", "family", "qualifier", "ts", "cell_type", "value")
     assert rows_of_spark(got) == _sql(sf, E.STREAM_REPLICATE_EDITS_SQL)
 
 
 def test_latest_values_restart_with_the_same_result(spark, sf, tmp_path, split_log):
     log, arrive = split_log
-    table = sink.VersionedTable(spark, str(tmp_path / "latest"))
-    table.commit(spark.createDataFrame([], "row_key binary, family string, qualifier binary, ts bigint, "
-                                           "cell_type string, value binary, seq bigint, edit_id bigint"))
+    table = E.EditTable(spark, str(tmp_path / "latest"))
+    table.start(spark.createDataFrame([], E.CELL_TABLE_SCHEMA))
     ck = str(tmp_path / "ck")
     arrive(1)
     E.run_until_caught_up(E.start_latest(spark, log, table, ck))
@@ -89,6 +88,8 @@ def test_latest_values_restart_with_the_same_result(spark, sf, tmp_path, split_l
     E.run_until_caught_up(E.start_latest(spark, log, table, ck))
     E.run_until_caught_up(E.start_latest(spark, log, table, ck))
     assert rows_of_spark(E.latest_values(table.read())) == _sql(sf, E.STREAM_LATEST_VALUES_SQL)
+    table.compact()
+    assert rows_of_spark(E.latest_values(table.read())) == _sql(sf, E.STREAM_LATEST_VALUES_SQL)
 
 
 def test_watermark_drops_edits_that_arrive_too_late(spark, sf, tmp_path, split_log):

@@ -176,11 +176,70 @@ def apply_edits(current: DataFrame, edits: DataFrame) -> DataFrame:
     return best.select(*COORDINATE, "_b.value", "_b.seq", "_b.edit_id")
 
 
-def _apply_batches(table: sink.VersionedTable, prepare):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.last_batch():
+CELL_TABLE_SCHEMA = (
+    "row_key binary, family string, qualifier binary, ts bigint, cell_type string, value binary, "
+    "seq bigint, edit_id bigint"
+)
+
+
+class EditTable:
+    """A cell table kept as a resolved base plus the edit batches received since.
+
+    Every micro-batch writes its edits once, to a folder of its own
+    (``deltas/batch=<id>``), moved into place after Spark's commit; a batch
+    replayed after a restart finds its folder and is skipped.  A micro-batch
+    therefore costs what its own edits cost, not what the table costs.
+    Reads resolve the base and the deltas with :func:`apply_edits`; since
+    applying an edit twice changes nothing, :meth:`compact` can fold the
+    deltas into a new base version at any time, recording the last batch it
+    holds so later reads skip those deltas.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.base = sink.VersionedTable(spark, f"{self.root}/base")
+        self.deltas = f"{self.root}/deltas"
+        self.fs = sink.FileSystem(spark, self.root)
+
+    def start(self, cells: DataFrame) -> None:
+        """Make ``cells`` (with ``edit_id`` null) the starting contents, repeats resolved."""
+        self.base.commit(apply_edits(cells.limit(0), cells))
+
+    def batches(self) -> list[int]:
+        names = self.fs.list(self.deltas)
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch=") and n.split("=", 1)[1].isdigit())
+
+    def append(self, edits: DataFrame, batch_id: int) -> None:
+        target = f"{self.deltas}/batch={batch_id:012d}"
+        if batch_id <= self.base.last_batch() or self.fs.exists(target):
             return
-        table.commit(apply_edits(table.read(), prepare(batch)), batch_id)
+        out = edits.select(*TABLE_COLUMNS)
+        sink.publish(self.spark, lambda path: out.write.mode("errorifexists").parquet(path), target)
+
+    def _pending(self) -> list[int]:
+        through = self.base.last_batch()
+        return [b for b in self.batches() if b > through]
+
+    def read(self) -> DataFrame:
+        pending = self._pending()
+        base = self.base.read().select(*TABLE_COLUMNS)
+        if not pending:
+            return base
+        paths = [f"{self.deltas}/batch={b:012d}" for b in pending]
+        return apply_edits(base, self.spark.read.schema(CELL_TABLE_SCHEMA).parquet(*paths))
+
+    def compact(self) -> None:
+        pending = self._pending()
+        if pending:
+            self.base.commit(self.read(), batch_id=pending[-1])
+
+
+def _append_batches(table: EditTable, prepare, compact_every: int | None):
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.append(prepare(batch), batch_id)
+        if compact_every and len(table._pending()) >= compact_every:
+            table.compact()
 
     return apply
 
@@ -191,11 +250,12 @@ def _replicated(batch: DataFrame) -> DataFrame:
     return edits.select(*COORDINATE, "value", F.col("edit_id").alias("seq"), "edit_id")
 
 
-def start_replication(spark: SparkSession, log: str, table: sink.VersionedTable, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_replication(spark: SparkSession, log: str, table: EditTable, checkpoint: str,
+                      max_files_per_trigger: int | None = None, compact_every: int | None = None) -> StreamingQuery:
+    """Apply the edit log to ``table``: tx becomes orders, meta is skipped, markers stay markers."""
     return (
         read_edit_stream(spark, log, max_files_per_trigger)
-        .writeStream.foreachBatch(_apply_batches(table, _replicated))
+        .writeStream.foreachBatch(_append_batches(table, _replicated, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -205,9 +265,9 @@ def start_replication(spark: SparkSession, log: str, table: sink.VersionedTable,
 def stream_replicate_edits(spark: SparkSession, tables: str) -> DataFrame:
     """Replicate the edit stream into the destination; returns the destination's cells."""
     work = new_work_folder(spark, "stream-replicate")
-    table = sink.VersionedTable(spark, f"{work}/table")
+    table = EditTable(spark, f"{work}/table")
     start = src.read_cells(spark, src.table_path(tables, "dest_cells")).withColumn("edit_id", F.lit(None).cast("bigint"))
-    table.commit(apply_edits(start.limit(0), start))
+    table.start(start)
     run_until_caught_up(start_replication(spark, src.table_path(tables, "edit_log"), table, f"{work}/checkpoint"))
     return table.read().select("row_key", "family", "qualifier", "ts", "cell_type", "value")
 
@@ -216,11 +276,12 @@ def _edit_table_cells(batch: DataFrame) -> DataFrame:
     return edit_cells(batch).withColumn("edit_id", F.col("seq"))
 
 
-def start_latest(spark: SparkSession, log: str, table: sink.VersionedTable, checkpoint: str,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_latest(spark: SparkSession, log: str, table: EditTable, checkpoint: str,
+                 max_files_per_trigger: int | None = None, compact_every: int | None = None) -> StreamingQuery:
+    """Keep the well-formed edits of the log in ``table``, each coordinate at its highest edit."""
     return (
         read_edit_stream(spark, log, max_files_per_trigger)
-        .writeStream.foreachBatch(_apply_batches(table, _edit_table_cells))
+        .writeStream.foreachBatch(_append_batches(table, _edit_table_cells, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -238,10 +299,8 @@ def latest_values(cells: DataFrame) -> DataFrame:
 def stream_latest_values(spark: SparkSession, tables: str) -> DataFrame:
     """The newest live value of every column, kept from the edit stream alone."""
     work = new_work_folder(spark, "stream-latest")
-    table = sink.VersionedTable(spark, f"{work}/table")
-    empty = spark.createDataFrame([], "row_key binary, family string, qualifier binary, ts bigint, "
-                                      "cell_type string, value binary, seq bigint, edit_id bigint")
-    table.commit(empty)
+    table = EditTable(spark, f"{work}/table")
+    table.start(spark.createDataFrame([], CELL_TABLE_SCHEMA))
     run_until_caught_up(start_latest(spark, src.table_path(tables, "edit_log"), table, f"{work}/checkpoint"))
     return latest_values(table.read())
 
