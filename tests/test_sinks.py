@@ -2,6 +2,7 @@
 
 import glob
 import os
+import zlib
 
 import pyarrow.parquet as pq
 import pytest
@@ -115,3 +116,24 @@ def test_copying_twice_gives_the_same_cells(spark, sf, tmp_path):
     assert (a.rows_copied, a.cells_copied) == (b.rows_copied, b.cells_copied)
     ra = sorted(map(tuple, spark.read.parquet(a.target).collect()))
     assert ra == sorted(map(tuple, spark.read.parquet(b.target).collect()))
+
+
+def test_a_raw_all_versions_copy_scans_like_its_source(spark, sf, tmp_path):
+    from tests.oracle import rows_of_spark
+    from widecell.model import CopySpec
+
+    target = str(tmp_path / "raw")
+    copy.copy_between(spark, src.table_path(sf, "source_cells"), target, CopySpec(versions=None, all_cells=True))
+    copied = spark.read.parquet(target).withColumn("seq", F.lit(0).cast("bigint"))
+    assert rows_of_spark(S.default_scan(copied)) == rows_of_spark(S.default_scan(src.source_cells(spark, sf)))
+
+
+def test_running_salt_follows_the_spec_boundaries(spark):
+    from widecell.model import CopySpec
+
+    cells = cells_df(spark, [(1, "a", "d", "q", 1, "Put", "x"), (2, "b", "d", "q", 1, "Put", "y"),
+                             (3, "c", "d", "q", 1, "Put", "z")])
+    spec = CopySpec(versions=None, salt_bytes=4, salt_mode="running", boundaries=(b"b",))
+    got = {bytes(r.source_key): bytes(r.row_key)[:4].hex().upper() for r in copy.plan_copy(cells, spec).collect()}
+    # Keys a | b, c: the second range restarts, so b gets its own plain checksum.
+    assert got == {b"a": "E8B7BE43", b"b": "71BEEFF9", b"c": "%08X" % zlib.crc32(b"bc")}

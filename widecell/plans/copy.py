@@ -46,10 +46,18 @@ class CopyResult:
 def plan_copy(cells: DataFrame, spec: CopySpec, ranges: list[R.Region | R.SubRange] | None = None) -> DataFrame:
     """The cells a copy writes: destination ``row_key`` and family, qualifier, ts, cell_type, value.
 
-    ``cells`` are valid source cells.  ``ranges`` (source key ranges) are
-    needed for the running salt, which restarts in every range.  Also keeps
-    ``source_key``, the key before salting.
+    ``cells`` are valid source cells.  ``ranges`` (source key ranges, by
+    default those of ``spec.boundaries``, cut ``spec.region_split`` more times)
+    are needed for the running salt, which restarts in every range.  Also
+    keeps ``source_key``, the key before salting.
     """
+    if ranges is None and spec.boundaries is not None:
+        bounds = sorted({bytes(b) for b in spec.boundaries if b})
+        starts = [b""] + bounds
+        ranges = [R.Region(f"range-{i}", a, b) for i, (a, b) in enumerate(zip(starts, bounds + [b""]))]
+    if ranges is not None and spec.region_split:
+        ranges = R.split_regions([r if isinstance(r, R.Region) else R.Region(r.region_name, r.start, r.end) for r in ranges],
+                                 spec.region_split)
     scanned = S.scan_table(
         cells,
         spec.start_row,
@@ -129,6 +137,24 @@ def run_copy(
     return CopyResult(target, int(counts.rows_copied), int(counts.cells_copied))
 
 
+def copy_between(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    spec: CopySpec,
+    families: str | None = None,
+    quarantine: str | None = None,
+) -> CopyResult:
+    """Copy the cell dump at ``source`` into the new folder ``target`` under ``spec``.
+
+    The dump is read with the cell schema; malformed rows go to ``quarantine``
+    when given.  ``families`` is a family catalog checked before writing.
+    """
+    cells = src.load_valid_cells(spark, source, quarantine_path=quarantine)
+    catalog = src.read_families(spark, families) if families else None
+    return run_copy(cells, spec, target, catalog)
+
+
 def _families(spark: SparkSession, tables: str) -> DataFrame:
     return src.read_families(spark, src.table_path(tables, "table_families"))
 

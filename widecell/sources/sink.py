@@ -51,13 +51,17 @@ class FileSystem:
         return [s.getPath().getName() for s in self._fs.listStatus(self._Path(path))]
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small file atomically: to a hidden name, then renamed into place."""
+        """Write a new small file atomically: to a hidden name, then renamed into place.
+
+        Never replaces an existing file; the rename fails instead.
+        """
         tmp = f"{path}.{uuid.uuid4().hex[:8]}.tmp"
-        out = self._fs.create(self._Path(tmp), True)
+        out = self._fs.create(self._Path(tmp), False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
         if self.exists(path):
-            self.delete(path)
+            self.delete(tmp)
+            raise FileExistsError(path)
         self.rename(tmp, path)
 
     def read_text(self, path: str) -> str | None:
@@ -139,20 +143,34 @@ def write_by_ranges(cells: DataFrame, target: str, boundaries: Sequence[bytes])
 class VersionedTable:
     """A table folder whose current contents are one immutable version.
 
-    Each change writes a complete new version folder; a small pointer file
-    names the current one and is replaced atomically.  Readers never see a
-    half-written version, and a failed writer leaves the old one current.
+    Each change writes a complete new version folder, then adds a small
+    numbered pointer file naming it; the highest-numbered pointer is the
+    current version.  Pointers are only ever added, each with an atomic
+    rename, so readers never see a half-written version, a failed writer
+    leaves the old one current, and two writers cannot claim one number.
     """
 
-    POINTER = "_CURRENT"
+    POINTERS = "_versions"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark, self.root)
 
+    def _numbers(self) -> list[int]:
+        names = self.fs.list(f"{self.root}/{self.POINTERS}")
+        return sorted(int(n) for n in names if n.isdigit())
+
+    def _point(self, version: str) -> None:
+        numbers = self._numbers()
+        nxt = (numbers[-1] + 1) if numbers else 1
+        self.fs.write_text(f"{self.root}/{self.POINTERS}/{nxt:012d}", version)
+
     def current(self) -> str | None:
-        text = self.fs.read_text(f"{self.root}/{self.POINTER}")
+        numbers = self._numbers()
+        if not numbers:
+            return None
+        text = self.fs.read_text(f"{self.root}/{self.POINTERS}/{numbers[-1]:012d}")
         return text.strip() if text else None
 
     def location(self) -> str:
@@ -168,7 +186,7 @@ class VersionedTable:
         """Make existing data at ``location`` the first version, without copying it."""
         if self.current() is not None:
             raise FileExistsError(f"{self.root} already has a version")
-        self.fs.write_text(f"{self.root}/{self.POINTER}", location)
+        self._point(location)
 
     def last_batch(self) -> int:
         """The streaming batch id recorded with the current version, or -1."""
@@ -191,5 +209,5 @@ class VersionedTable:
         target = f"{self.root}/{version}"
         out = cluster_by_cell(cells) if "row_key" in cells.columns else cells
         publish(self.spark, lambda path: out.write.mode("errorifexists").parquet(path), target)
-        self.fs.write_text(f"{self.root}/{self.POINTER}", version)
+        self._point(version)
         return version
