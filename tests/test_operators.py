@@ -173,3 +173,15 @@ def test_deletes_and_versions_match_a_plain_model(spark, generated):
     assert visible(S.apply_deletes(df)) == live
     assert visible(S.default_scan(df.repartition(3))) == model_newest(live)
     assert visible(S.default_scan(df, versions=2)) == model_newest(live, 2)
+    # Split every group of two or more cells into buckets, as hot groups are split at scale.
+    assert visible(S.live_puts(df, bucket_cells=2)) == live
+
+
+def test_hot_groups_are_split_into_buckets(spark):
+    rows = [(i, "hot", "a", f"q{i % 5}", i, "Put", "v") for i in range(1, 41)]
+    rows += [(100, "hot", "a", "", 17, "DeleteFamily", ""), (101, "hot", "a", "q1", 30, "DeleteColumn", ""),
+             (102, "hot", "a", "q2", 32, "Delete", ""), (103, "cold", "a", "q", 1, "Put", "v")]
+    df = cells_df(spark, rows)
+    hot = {(bytes(r.row_key), r.family): r._buckets for r in S.hot_groups(df, bucket_cells=8).collect()}
+    assert hot == {(b"hot", "a"): 6}
+    assert visible(S.live_puts(df, bucket_cells=8)) == model_live(rows)

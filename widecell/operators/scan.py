@@ -35,8 +35,13 @@ from widecell.model import (
     to_key,
 )
 
-# Salt buckets that one (row_key, family) is spread over during delete resolution.
-SALT_BUCKETS = 8
+# Delete resolution splits a (row_key, family) group into buckets of about this many cells.
+BUCKET_CELLS = 2_000_000
+# At most this many groups are split: only groups holding at least 1/MAX_HOT_GROUPS of all
+# cells qualify, so the list of hot groups that is broadcast has a proven size bound.
+MAX_HOT_GROUPS = 10_000
+# Upper limit on the buckets of one group (and on how often its markers are copied).
+MAX_BUCKETS = 4096
 
 
 def filter_row_range(cells: DataFrame, start: str | bytes | None = None, stop: str | bytes | None = None) -> DataFrame:
@@ -99,18 +104,38 @@ def dedup_coordinates(cells: DataFrame) -> DataFrame:
     ).select(*COORDINATE, "value", "seq")
 
 
-def _salt(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("qualifier", "ts"), F.lit(buckets)).cast("int").alias("_salt")
+def hot_groups(cells: DataFrame, bucket_cells: int = BUCKET_CELLS) -> DataFrame:
+    """The ``(row_key, family)`` groups too big for one task, with the buckets to split each into.
+
+    A group is hot when it holds at least ``bucket_cells`` cells and at least
+    ``1 / MAX_HOT_GROUPS`` of all cells, so there are never more than
+    ``MAX_HOT_GROUPS`` of them and the table is safe to broadcast.  Counting
+    is a partial aggregation, so a hot group is summed inside each task.
+    """
+    total = cells.agg(F.count("*")).scalar()
+    counts = cells.groupBy("row_key", "family").agg(F.count("*").alias("_n"))
+    floor = F.greatest(total / F.lit(MAX_HOT_GROUPS), F.lit(bucket_cells))
+    buckets = F.least(F.ceil(F.col("_n") / F.lit(bucket_cells)), F.lit(MAX_BUCKETS)).cast("int")
+    return counts.filter(F.col("_n") >= floor).select("row_key", "family", buckets.alias("_buckets"))
+
+
+def _with_buckets(df: DataFrame, hot: DataFrame) -> DataFrame:
+    joined = df.join(F.broadcast(hot), ["row_key", "family"], "left")
+    return joined.withColumn("_buckets", F.coalesce(F.col("_buckets"), F.lit(1)))
 
 
-def _every_bucket(buckets: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_salt")
+def _salt() -> Column:
+    return F.pmod(F.xxhash64("qualifier", "ts"), F.col("_buckets").cast("long")).cast("int").alias("_salt")
+
+
+def _every_bucket() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_salt")
 
 
 def hidden_flags(
     cells: DataFrame,
     put_filter: Column | None = None,
-    buckets: int = SALT_BUCKETS,
+    bucket_cells: int = BUCKET_CELLS,
 ) -> DataFrame:
     """Each distinct put with three flags: hidden by a ``Delete``, a ``DeleteColumn``, a ``DeleteFamily``.
 
@@ -124,40 +149,42 @@ def hidden_flags(
     instance); markers are never filtered by it, since a marker outside a
     window still hides puts inside it.
 
-    Puts are hash-partitioned once on ``(row_key, family, salt)``.  The exact
-    ``Delete`` markers carry the same salt, and the per-column and per-family
-    maxima are copied to every bucket, so the three joins reuse that one
-    partitioning (or broadcast the marker side when Spark finds it small).
+    Puts are hash-partitioned once on ``(row_key, family, salt)``.  The salt is
+    0 except in hot groups (see :func:`hot_groups`), where a hash of
+    ``(qualifier, ts)`` splits the group into buckets of about ``bucket_cells``
+    cells, so one very large row or column is spread over many tasks.  The
+    exact ``Delete`` markers carry the same salt, and the per-column and
+    per-family maxima are copied to every bucket of their group, so the
+    three joins reuse that one partitioning (or broadcast the marker side
+    when Spark finds it small).
     """
     keys = ["row_key", "family", "_salt"]
     puts = cells.filter(F.col("cell_type") == PUT)
     if put_filter is not None:
         puts = puts.filter(put_filter)
     markers = cells.filter(F.col("cell_type") != PUT)
+    hot = hot_groups(cells, bucket_cells)
 
-    puts = puts.select("row_key", "family", "qualifier", "ts", "value", "seq", _salt(buckets)).repartition(*keys)
+    puts = _with_buckets(puts, hot).select("row_key", "family", "qualifier", "ts", "value", "seq", _salt())
+    puts = puts.repartition(*keys)
     puts = puts.groupBy(*keys, "qualifier", "ts").agg(
         F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")
     )
     exact = (
-        markers.filter(F.col("cell_type") == DELETE)
-        .select("row_key", "family", "qualifier", "ts", _salt(buckets))
+        _with_buckets(markers.filter(F.col("cell_type") == DELETE), hot)
+        .select("row_key", "family", "qualifier", "ts", _salt())
         .repartition(*keys)
         .distinct()
         .withColumn("_by_delete", F.lit(True))
     )
-    per_column = (
-        markers.filter(F.col("cell_type") == DELETE_COLUMN)
-        .groupBy(*COLUMN_KEY)
-        .agg(F.max("ts").alias("_column_ts"))
-        .select("row_key", "family", "qualifier", "_column_ts", _every_bucket(buckets))
-    )
-    per_family = (
-        markers.filter(F.col("cell_type") == DELETE_FAMILY)
-        .groupBy("row_key", "family")
-        .agg(F.max("ts").alias("_family_ts"))
-        .select("row_key", "family", "_family_ts", _every_bucket(buckets))
-    )
+    per_column = _with_buckets(
+        markers.filter(F.col("cell_type") == DELETE_COLUMN).groupBy(*COLUMN_KEY).agg(F.max("ts").alias("_column_ts")),
+        hot,
+    ).select("row_key", "family", "qualifier", "_column_ts", _every_bucket())
+    per_family = _with_buckets(
+        markers.filter(F.col("cell_type") == DELETE_FAMILY).groupBy("row_key", "family").agg(F.max("ts").alias("_family_ts")),
+        hot,
+    ).select("row_key", "family", "_family_ts", _every_bucket())
     flagged = (
         puts.join(exact, [*keys, "qualifier", "ts"], "left")
         .join(per_column, [*keys, "qualifier"], "left")
@@ -175,14 +202,14 @@ def hidden_flags(
 def live_puts(
     cells: DataFrame,
     put_filter: Column | None = None,
-    buckets: int = SALT_BUCKETS,
+    bucket_cells: int = BUCKET_CELLS,
     keep_seq: bool = False,
 ) -> DataFrame:
     """Apply delete markers: the puts no marker hides, every version kept.
 
     See :func:`hidden_flags` for the rules and the plan.
     """
-    flagged = hidden_flags(cells, put_filter=put_filter, buckets=buckets)
+    flagged = hidden_flags(cells, put_filter=put_filter, bucket_cells=bucket_cells)
     live = flagged.filter(~(F.col("by_delete") | F.col("by_column") | F.col("by_family")))
     cols = [*VISIBLE_COLUMNS, "seq"] if keep_seq else VISIBLE_COLUMNS
     return live.select(*cols)
