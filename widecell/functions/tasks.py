@@ -12,6 +12,7 @@ import sys
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark import cloudpickle
@@ -103,7 +104,7 @@ def running_crc_from(starts: dict[int, int], batches: Iterator[pa.RecordBatch])
             [batch.column("range_id"), batch.column("row_key"), pa.array(out, pa.int64())],
             names=["range_id", "row_key", "crc"],
         )
-LOCAL_CUMSUM_SCHEMA = "row_key BINARY, cells BIGINT, _part INT, _local BIGINT"
+LOCAL_CUMSUM_SCHEMA = "row_key BINARY, cells BIGINT, _part INT, _local BIGINT, _local_n BIGINT"
 
 
 def running_crc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,17 +129,25 @@ def running_crc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def local_cumsum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Running sum of ``cells`` within the partition, tagged with the partition number."""
+    """Running sum of ``cells`` and running row count within the partition, tagged with its number."""
     part = TaskContext.get().partitionId()
-    carried = 0
+    carried, seen = 0, 0
     for batch in batches:
         counts = batch.column("cells").to_numpy(zero_copy_only=False).astype("int64")
         local = counts.cumsum() + carried
+        ordinal = np.arange(seen + 1, seen + len(counts) + 1, dtype="int64")
         if len(local):
             carried = int(local[-1])
+            seen += len(counts)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("row_key"), batch.column("cells"), pa.array([part] * len(counts), pa.int32()), pa.array(local)],
-            names=["row_key", "cells", "_part", "_local"],
+            [
+                batch.column("row_key"),
+                batch.column("cells"),
+                pa.array(np.full(len(counts), part, dtype="int32")),
+                pa.array(local),
+                pa.array(ordinal),
+            ],
+            names=["row_key", "cells", "_part", "_local", "_local_n"],
         )
 
 

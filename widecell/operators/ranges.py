@@ -116,7 +116,8 @@ def running_crc(keys: DataFrame, ranges: int | None = None) -> DataFrame:
 
 
 def cumulative_counts(key_counts: DataFrame) -> DataFrame:
-    """Add ``cum``: the total ``cells`` of all keys ``<=`` each key, in unsigned byte order.
+    """Add ``cum``, the total ``cells`` of all keys ``<=`` each key, and ``idx``, the key's
+    position (from 1), both in unsigned byte order.
 
     A distributed prefix sum: keys are range-partitioned and sorted, each
     partition sums locally, and the partition totals (one row per partition)
@@ -125,11 +126,18 @@ def cumulative_counts(key_counts: DataFrame) -> DataFrame:
     """
     ordered = key_counts.select("row_key", F.col("cells").cast("bigint")).repartitionByRange("row_key")
     local = ordered.sortWithinPartitions("row_key").mapInArrow(tasks.local_cumsum, tasks.LOCAL_CUMSUM_SCHEMA).checkpoint()
-    totals = local.groupBy("_part").agg(F.max("_local").alias("_total"))
+    totals = local.groupBy("_part").agg(F.max("_local").alias("_total"), F.max("_local_n").alias("_total_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    offsets = totals.select(
+        "_part",
+        F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"),
+        F.coalesce(F.sum("_total_n").over(before), F.lit(0)).alias("_offset_n"),
+    )
     return local.join(F.broadcast(offsets), "_part").select(
-        "row_key", "cells", (F.col("_offset") + F.col("_local")).alias("cum")
+        "row_key",
+        "cells",
+        (F.col("_offset") + F.col("_local")).alias("cum"),
+        (F.col("_offset_n") + F.col("_local_n")).alias("idx"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -235,23 +236,30 @@ ITERATIVE_SCHEMA = T.StructType(
 )
 
 
-def _range_stats(cumulative: DataFrame, ranges: list[R.Region]) -> dict[int, tuple]:
-    tagged = R.tag_ranges(cumulative, ranges)
+class _Stats(NamedTuple):
+    cells: int
+    rows: int
+    base: int
+    first: bytes | None
+    first_idx: int
+
+
+def _range_stats(cumulative: DataFrame, ranges: list[R.Region]) -> list[_Stats]:
+    """Per range: cells, keys, cells before it, its first key and that key's position."""
     rows = (
-        tagged.groupBy("range_id")
+        R.tag_ranges(cumulative, ranges)
+        .groupBy("range_id")
         .agg(
             F.sum("cells").alias("c"),
-            F.count("*").alias("rows"),
+            F.count("*").alias("n"),
             F.min(F.col("cum") - F.col("cells")).alias("base"),
             F.min("row_key").alias("first"),
+            F.min("idx").alias("first_idx"),
         )
         .collect()
     )
-    return {r.range_id: (r.c, r.rows, r.base, bytes(r.first)) for r in rows}
-
-
-def _literal_map(values: dict[int, object]) -> F.Column:
-    return F.create_map(*[F.lit(x) for kv in sorted(values.items()) for x in (kv[0], kv[1] if not isinstance(kv[1], bytes) else bytearray(kv[1]))])
+    found = {r.range_id: _Stats(int(r.c), int(r.n), int(r.base), bytes(r.first), int(r.first_idx)) for r in rows}
+    return [found.get(i, _Stats(0, 0, 0, None, 0)) for i in range(len(ranges))]
 
 
 def iterative_split(cumulative: DataFrame, regions: list[R.Region], limit: int) -> list[tuple]:
@@ -259,45 +267,42 @@ def iterative_split(cumulative: DataFrame, regions: list[R.Region], limit: int)
 
     A range with more than ``limit`` cells and at least two keys splits at the
     smallest key whose running count reaches half its cells (its second key
-    when that would be its first).  Every round costs two aggregations over
-    the per-key counts; only per-range figures reach the driver.
+    when that would be its first).  ``cumulative`` holds every key with its
+    running count ``cum`` and position ``idx``, so each round is one pass
+    that looks up, per splitting range, the key where its running count
+    crosses half (and the key after its first); the halves' figures follow
+    from those keys' counts without another pass.  Only per-range figures
+    reach the driver.
     """
     ranges = list(regions)
+    stats = _range_stats(cumulative, ranges)
     while True:
-        stats = _range_stats(cumulative, ranges)
-        splitting = {i: s for i, s in stats.items() if s[0] > limit and s[1] >= 2}
+        splitting = [i for i, st in enumerate(stats) if st.cells > limit and st.rows >= 2]
         if not splitting:
             break
-        base = _literal_map({i: s[2] for i, s in splitting.items()})
-        half = _literal_map({i: s[0] for i, s in splitting.items()})
-        first = _literal_map({i: s[3] for i, s in splitting.items()})
-        rid = F.col("range_id")
-        picks = (
-            R.tag_ranges(cumulative, ranges)
-            .filter(rid.isin(*splitting))
-            .groupBy("range_id")
-            .agg(
-                F.min(F.when(2 * (F.col("cum") - F.element_at(base, rid)) >= F.element_at(half, rid), F.col("row_key"))).alias("p"),
-                F.min(F.when(F.col("row_key") > F.element_at(first, rid), F.col("row_key"))).alias("second"),
-            )
-            .collect()
-        )
-        cut = {}
-        for r in picks:
-            p = bytes(r.p)
-            cut[r.range_id] = bytes(r.second) if p == splitting[r.range_id][3] else p
-        refined = []
-        for i, rng in enumerate(ranges):
-            if i in cut:
-                refined.append(R.Region(rng.name, rng.start, cut[i]))
-                refined.append(R.Region(rng.name, cut[i], rng.end))
-            else:
+        halves = [2 * stats[i].base + stats[i].cells for i in splitting]
+        seconds = [stats[i].first_idx + 1 for i in splitting]
+        before2 = 2 * (F.col("cum") - F.col("cells"))
+        crosses = F.exists(F.array(*[F.lit(h) for h in halves]), lambda h: (before2 < h) & (h <= 2 * F.col("cum")))
+        picked = cumulative.filter(crosses | F.col("idx").isin(*seconds)).select("row_key", "cells", "cum", "idx").collect()
+        by_idx = {int(r.idx): r for r in picked}
+        refined, refined_stats = [], []
+        for i, (rng, st) in enumerate(zip(ranges, stats)):
+            if i not in splitting:
                 refined.append(rng)
-        ranges = refined
-    return [
-        (bytearray(r.start), bytearray(r.end), r.name, int(stats.get(i, (0, 0))[0]), int(stats.get(i, (0, 0))[1]))
-        for i, r in enumerate(ranges)
-    ]
+                refined_stats.append(st)
+                continue
+            half = 2 * st.base + st.cells
+            hit = next(r for r in picked if 2 * (r.cum - r.cells) < half <= 2 * r.cum)
+            if int(hit.idx) == st.first_idx:
+                hit = by_idx[st.first_idx + 1]
+            p, before, p_idx = bytes(hit.row_key), int(hit.cum - hit.cells), int(hit.idx)
+            left = _Stats(before - st.base, p_idx - st.first_idx, st.base, st.first, st.first_idx)
+            right = _Stats(st.cells - left.cells, st.rows - left.rows, before, p, p_idx)
+            refined += [R.Region(rng.name, rng.start, p), R.Region(rng.name, p, rng.end)]
+            refined_stats += [left, right]
+        ranges, stats = refined, refined_stats
+    return [(bytearray(r.start), bytearray(r.end), r.name, st.cells, st.rows) for r, st in zip(ranges, stats)]
 
 
 def iterative_region_split(spark: SparkSession, tables: str, parts: int = 64, floor: int = 1000) -> DataFrame:
