@@ -331,3 +331,38 @@ def version_cap_excess(spark: SparkSession, tables: str) -> DataFrame:
         F.count_if(over).alias("columns_over_cap"),
         F.coalesce(F.sum(F.greatest(F.col("versions") - cap, F.lit(0))), F.lit(0)).cast("bigint").alias("excess_versions"),
     )
+
+
+# Row-key styles, told apart by the key's bytes written as upper-case hex: a user key is "u"
+# and twelve ASCII digits; a host key is printable ASCII with at least one "."; anything else
+# is treated as raw binary.
+PRINTABLE_HEX = "(([2-6][0-9A-F])|(7[0-9A-E]))"
+USER_KEY_HEX = "^75(3[0-9]){12}$"
+HOST_KEY_HEX = f"^{PRINTABLE_HEX}*2E{PRINTABLE_HEX}*$"
+
+
+def key_style() -> F.Column:
+    """``user``, ``host`` or ``binary`` for the ``row_key`` column."""
+    h = F.hex("row_key")
+    return F.when(h.rlike(USER_KEY_HEX), F.lit("user")).when(h.rlike(HOST_KEY_HEX), F.lit("host")).otherwise(F.lit("binary"))
+
+
+KEY_STYLE_COUNTS_SQL = "WITH " + VALID_SOURCE + f""",
+styled AS (
+  SELECT CASE WHEN regexp_full_match(hex(row_key), '{USER_KEY_HEX[1:-1]}') THEN 'user'
+              WHEN regexp_full_match(hex(row_key), '{HOST_KEY_HEX[1:-1]}') THEN 'host'
+              ELSE 'binary' END AS key_style, row_key, value
+  FROM valid)
+SELECT key_style, count(DISTINCT row_key) AS rows, count(*) AS cells, sum(octet_length(value))::BIGINT AS value_bytes
+FROM styled GROUP BY key_style
+"""
+
+
+def key_style_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows, cells and value bytes per row-key style, to check a salt or split plan fits each style."""
+    cells = src.source_cells(spark, tables)
+    return cells.groupBy(key_style().alias("key_style")).agg(
+        F.count_distinct("row_key").alias("rows"),
+        F.count("*").alias("cells"),
+        F.sum(F.length("value")).cast("bigint").alias("value_bytes"),
+    )
