@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from widecell.functions.keys import key_lit
+from widecell.functions.ranges import range_index
 from widecell.model import SALT_MODES, CopySpec
 from widecell.operators import ranges as R
-from widecell.plans.copy import run_copy
+from widecell.plans.copy import plan_copy, run_copy
 from widecell.session import new_work_folder
 from widecell.sources import tables as src
 
@@ -145,3 +147,87 @@ def copy_specs_batch(spark: SparkSession, tables: str, parallel: int = 4) -> Dat
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         results = list(pool.map(run, checked.orderBy("spec_id").collect()))
     return spark.createDataFrame(results, BATCH_SCHEMA)
+
+
+def region_of(key: Column, regions: list[R.Region]) -> Column:
+    """The name of the region whose ``[start, end)`` holds ``key`` (an empty end is unbounded); null when none does.
+
+    The region list is inlined as a binary search over the start keys, so the
+    lookup stays in generated code.  Two regions with one start key are an
+    overlap the catalog validation reports; they are refused here.
+    """
+    ordered = sorted(regions, key=lambda r: r.start)
+    starts = [r.start for r in ordered]
+    if len(set(starts)) < len(starts):
+        raise ValueError("two open regions share a start key; the region catalog overlaps")
+    if not ordered:
+        return F.lit(None).cast("string")
+    position = F.greatest(range_index(key, starts), F.lit(1))
+    found = range_index(key, starts) > 0
+    end = F.element_at(F.array(*[key_lit(r.end) for r in ordered]), position)
+    names = F.array(*[F.lit(r.name) for r in ordered])
+    return F.when(found & ((F.octet_length(end) == 0) | (key < end)), F.element_at(names, position))
+
+
+def estimate_copy(cells: DataFrame, spec: CopySpec, source_ranges: list[R.Region], target_regions: list[R.Region]) -> DataFrame:
+    """Per destination region: the rows, cells and value bytes one copy would write.
+
+    The copy is planned exactly as it would run (same scan, deletes,
+    versions, renames and salt) and aggregated where the cells are, without
+    writing.  A key maps to one region, so rows per region add up to the
+    copy's rows.
+    """
+    ranges = R.split_regions(source_ranges, spec.region_split) if spec.region_split else source_ranges
+    planned = plan_copy(cells, spec, ranges)
+    return (
+        planned.select("row_key", "value", region_of(F.col("row_key"), target_regions).alias("region_name"))
+        .groupBy("region_name")
+        .agg(
+            F.count_distinct("row_key").alias("rows"),
+            F.count("*").alias("cells"),
+            F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
+        )
+    )
+
+
+def copy_plan_estimate(spark: SparkSession, tables: str, parallel: int = 4) -> DataFrame:
+    """For every valid copy request, what it would write to each destination region, without writing.
+
+    Columns: ``spec_id``, ``region_name`` (null for keys no open region of
+    the target holds), ``rows``, ``cells``, ``value_bytes`` and
+    ``cell_share``, the region's part of the request's cells.  Requests that
+    would write nothing have no rows.  Sizing a batch this way shows which
+    destination regions a salt or split plan would load before any copy runs.
+
+    Each request is one aggregation job; a few run at once.  A job returns at
+    most one row per destination region (a catalog small enough to inline),
+    so only those summaries reach the driver.
+    """
+    specs = src.read_copy_specs(spark, src.table_path(tables, "copy_specs"))
+    families = src.read_families(spark, src.table_path(tables, "table_families"))
+    checked = specs.join(validate_specs(specs, families).filter("valid").select("spec_id"), "spec_id")
+    cells = src.source_cells(spark, tables)
+    requests = checked.orderBy("spec_id").collect()
+    tables_used = sorted({r.source_table for r in requests} | {r.target_table for r in requests})
+    regions = {t: R.collect_regions(src.open_regions(spark, tables, t)) for t in tables_used}
+
+    def run(row) -> list[tuple]:
+        per_region = estimate_copy(cells, spec_of(row), regions[row.source_table], regions[row.target_table]).collect()
+        total = sum(r.cells for r in per_region)
+        return [(row.spec_id, r.region_name, r.rows, r.cells, r.value_bytes, r.cells / total) for r in per_region]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = [r for part in pool.map(run, requests) for r in part]
+    return spark.createDataFrame(results, ESTIMATE_SCHEMA)
+
+
+ESTIMATE_SCHEMA = T.StructType(
+    [
+        T.StructField("spec_id", T.LongType()),
+        T.StructField("region_name", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("cells", T.LongType()),
+        T.StructField("value_bytes", T.LongType()),
+        T.StructField("cell_share", T.DoubleType()),
+    ]
+)
