@@ -204,7 +204,7 @@ def test_repetition_report(spark, data):
         doubled = sum(bool(WORD.search(x)) and x in lines[:k] for k, x in enumerate(lines))
         symbols = sum(c in "#*$%&|<>" for c in text)
         expected = (len(tokens), len("".join(tokens)), symbols, doubled, len(triple), len(wide), longest)
-        assert tuple(found[i])[1:] == expected, text
+        assert tuple(found[i])[1:8] == expected, text
 
 
 def test_quality_rules_judge_by_words_repeats_and_coverage(spark):
@@ -243,7 +243,8 @@ def test_later_line_passages_go(docs, data):
     found = line_dedup.drop_repeated_lines(docs).collect()
     assert Counter(r.doc_id for r in found) == Counter(r[0] for r in data)
     for r in found:
-        assert tuple(r)[1:] == expected[r.doc_id]
+        assert tuple(r)[1:4] == expected[r.doc_id]
+        assert r.row.kept == r.row.id == "clash"
     assert sum(e[2] for e in expected.values()) > 20
 
 

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from widecell.llm import words
 from widecell.llm.spans import marked, with_spans
@@ -73,6 +74,7 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             text=pa.array(texts, pa.string()),
             n_lines=filled.counts(),
             n_removed=np.bincount(filled.text_of()[gone], minlength=batch.num_rows),
+            row=batch.column("row"),
         )
 
 
@@ -81,15 +83,15 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Remove passages of ``window`` or more consecutive lines that occurred before.
 
-    Returns one row per input row: the id, ``text`` without the removed lines, ``n_lines`` (lines with a word) and
-    ``n_removed``.  Lines are compared from their first word to their last; lines without a word do not count and
+    Returns one row per input row: the id, ``text`` without the removed lines, ``n_lines`` (lines with a word),
+    ``n_removed``, and the other input columns as the struct ``row``.  Lines are compared from their first word to their last; lines without a word do not count and
     stay.  Texts with fewer lines than the window stay as they are, a null text becomes empty, and a text is empty
     when all of it occurred before.  Rows that repeat id and text have the same windows in the same place: all of
-    them keep what the first keeps.  A null id comes first.  An empty table gives no row; other columns are ignored.
+    them keep what the first keeps.  A null id comes first.  An empty table gives no row.
     """
     rows = marked(docs, id_column, text_column)
     kind = rows.schema["id"].dataType.simpleString()
-    windows = rows.mapInArrow(_windows(window), f"key long, check long, id {kind}, mark long, at long")
+    windows = rows.select("id", "text", "mark").mapInArrow(_windows(window), f"key long, check long, id {kind}, mark long, at long")
     repeated = (
         windows.groupBy("key", "check")
         .agg(F.count("*").alias("n"), F.min(F.struct("id", "mark", "at")).alias("first"))
@@ -98,8 +100,5 @@ def drop_repeated_lines(
     )
     later = windows.join(repeated, ["key", "check"]).where(~F.struct("id", "mark", "at").eqNullSafe(F.col("first")))
     covered = later.select("id", "mark", F.col("at").alias("lo"), (F.col("at") + window).alias("hi"))
-    return (
-        with_spans(rows, covered)
-        .mapInArrow(_without_lines, f"id {kind}, text string, n_lines long, n_removed long")
-        .withColumnRenamed("id", id_column)
-    )
+    schema = T.StructType.fromDDL(f"id {kind}, text string, n_lines long, n_removed long").add(rows.schema["row"])
+    return with_spans(rows, covered).mapInArrow(_without_lines, schema).withColumnRenamed("id", id_column)

@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widecell.llm import exact_dedup, language_id, line_dedup, mixing, packing, repetition, substring_dedup, token_store
+from widecell.llm import (
+    exact_dedup,
+    language_id,
+    line_dedup,
+    mixing,
+    ngram_join,
+    packing,
+    repetition,
+    substring_dedup,
+    token_store,
+)
 from widecell.session import new_work_folder
 
 
@@ -35,6 +45,11 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's group of near copies: links join documents that share 85 % of their four-word shingles."""
+    return ngram_join.similar_documents(documents(spark, tables), shingle=4, percent=85)
+
+
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's pieces in training sequences of at most 4096 ids."""
     return packing.piece_digests(packing.pack_documents(documents(spark, tables), tokenizer_file()))
@@ -54,7 +69,7 @@ def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_repetition(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's word, symbol and repetition counts, and whether it passes the quality rules."""
-    return repetition.judge(repetition.repetition_report(documents(spark, tables)))
+    return repetition.judge(repetition.repetition_report(documents(spark, tables))).drop("text", "row")
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,4 +79,4 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the passages of three lines that occurred before."""
-    return line_dedup.drop_repeated_lines(documents(spark, tables))
+    return line_dedup.drop_repeated_lines(documents(spark, tables)).drop("row")

@@ -16,8 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from widecell.llm import words
+from widecell.llm.spans import rest_of_row
 from widecell.llm.words import Words
 
 SYMBOLS = np.zeros(256, np.int64)
@@ -98,10 +100,13 @@ def repetition_report(
 
     Returns one row per input row: the id and the columns of ``REPORT_SCHEMA``.  ``n_repeat_words`` counts words
     in three-word windows found twice or more in the text; ``n_covered_words`` and ``longest_repeat`` describe the
-    maximal repeated passages of at least ``least`` words.  A null or empty text has zeros everywhere.  Repeated
-    rows are measured each on their own, and other columns are ignored.
+    maximal repeated passages of at least ``least`` words.  ``text`` and the other input columns (the struct ``row``)
+    come along, so that rows can be chosen without a join.  A null or empty text has zeros everywhere.  Repeated
+    rows are measured each on their own.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = docs.select(
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"), rest_of_row(docs, text_column)
+    )
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text", 1 << 20):
@@ -121,10 +126,12 @@ def repetition_report(
                 n_repeat_words=_sums(covered(repeats, 3, 3), found.first),
                 n_covered_words=_sums(covered(repeats, least), found.first),
                 longest_repeat=longest,
+                text=batch.column("text"),
+                row=batch.column("row"),
             )
 
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(measure, f"id {kind}, {REPORT_SCHEMA}").withColumnRenamed("id", id_column)
+    schema = T.StructType([rows.schema["id"], *T.StructType.fromDDL(REPORT_SCHEMA), rows.schema["text"], rows.schema["row"]])
+    return rows.mapInArrow(measure, schema).withColumnRenamed("id", id_column)
 
 
 def _repeated_lines(data: np.ndarray, bounds: np.ndarray, found: Words) -> np.ndarray:

@@ -197,7 +197,7 @@ def drop_repeated_passages(
     are occurrences of each other.  An empty table gives no row, and other columns are ignored.
     """
     spark = docs.sparkSession
-    rows = marked(docs, id_column, text_column)
+    rows = marked(docs.select(id_column, text_column), id_column, text_column)
     kind = rows.schema["id"].dataType.simpleString()
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     packed = rows.select("text").mapInArrow(
@@ -206,7 +206,7 @@ def drop_repeated_passages(
     repeated = packed.repartitionById(buckets, "bucket").mapInArrow(
         _count(window), "minimiser long, content long, lo long, hi long"
     )
-    places = rows.mapInArrow(_occurrences(window), f"minimiser long, content long, id {kind}, mark long, at long")
+    places = rows.select("id", "text", "mark").mapInArrow(_occurrences(window), f"minimiser long, content long, id {kind}, mark long, at long")
     spans = places.join(repeated, ["minimiser", "content"]).select(
         "id", "mark", (F.col("at") + F.col("lo")).alias("lo"), (F.col("at") + F.col("hi")).alias("hi")
     )

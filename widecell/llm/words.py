@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = 4096
 _CHUNK = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -49,12 +50,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of text, or one longer text."""
+    """Cut batches so that each holds ``SLICE_ROWS`` rows and ``limit`` bytes of text at most, or one longer text."""
     for batch in batches:
         _, bounds = buffer(batch.column(text))
         at = 0
         while at < batch.num_rows:
             to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + limit, "right")) - 1)
+            to = min(to, at + SLICE_ROWS)
             yield batch.slice(at, to - at)
             at = to
 
