@@ -111,8 +111,8 @@ def part_keys(sets: ShingleSets, chosen: np.ndarray, bands: SizeBands) -> tuple[
         first = np.flatnonzero(begin)
         if not len(first):
             continue
-        # 64 parity bits a part: an element flips the bit that its low six bits name.
-        bits = np.bitwise_xor.reduceat(np.uint64(1) << (mixed[inside][order] & np.uint64(63)), first)
+        # The parity bits of a part, one for every possible element, are kept as the XOR of its elements' hashes.
+        bits = np.bitwise_xor.reduceat(words.mix(mixed[inside][order]), first)
         owner, part = owner[first], part[first]
         filled = np.bincount(owner, minlength=len(chosen))
         sparse = np.flatnonzero(chosen & (band >= 0) & (parts - filled >= parts - np.where(band >= 0, bands.differ[band], 0)))

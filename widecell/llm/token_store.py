@@ -37,16 +37,13 @@ SEGMENT_SCHEMA = """part int, segment int, tokens_before long, n_tokens long, fi
 
 
 def train_dictionary(rows: DataFrame, definition: str, end_id: int, width: int) -> bytes:
-    """A dictionary from the id arrays of at most ``SAMPLE_DOCUMENTS`` texts, chosen by a hash of their id.
+    """A dictionary from the id arrays of at most ``SAMPLE_DOCUMENTS`` texts, one of each group of a text hash.
 
     The sample is bounded, so it is encoded on the driver.  Too few or too small texts give an empty dictionary.
     """
-    sample = (
-        rows.select("id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-        .orderBy(F.xxhash64("id"), "id", "text")
-        .limit(SAMPLE_DOCUMENTS)
-    )
-    texts = pa.array([r.text for r in sample.select("text").collect()], pa.string())
+    drawn = rows.select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"), F.xxhash64("text").alias("draw"))
+    sample = drawn.groupBy(F.pmod("draw", F.lit(SAMPLE_DOCUMENTS))).agg(F.min_by("text", "draw").alias("text"))
+    texts = pa.array(sorted(r.text for r in sample.collect()), pa.string())
     ids, cuts = with_end(*encoder(definition).encode(*words.buffer(texts)), end_id)
     samples = [ids[a:b].astype(f"<u{width}").tobytes() for a, b in zip(cuts, cuts[1:])]
     try:
