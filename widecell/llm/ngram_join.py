@@ -185,7 +185,10 @@ def similar_documents(
 
 
 def _bucket_hits(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Sets that share a part key with another set: ``(key, name, hub)``, the hub being the bucket's smallest name.
+    """Sets that share a part key with another set: ``(key, name, hub)``.
+
+    The hub is the set that most slices of texts hold, since near copies mostly stem from a much copied text; ties
+    take the smallest name.
 
     Keys travel packed, one row per slice of texts and receiving partition.  A task gives the keys of equal sets
     once per slice.
@@ -231,7 +234,10 @@ def _bucket_hits(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
         key, name = key[order], name[order]
         new = np.ones(len(key), dtype=bool)
         new[1:] = (key[1:] != key[:-1]) | (name[1:] != name[:-1])
+        copies = np.diff(np.append(np.flatnonzero(new), len(key)))
         key, name = key[new], name[new]
+        order = np.lexsort((name, -copies, key))
+        key, name = key[order], name[order]
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
         size = np.diff(np.append(first, len(key)))
         hub, several = np.repeat(name[first], size), np.repeat(size > 1, size)
