@@ -45,7 +45,7 @@ def test_only_the_running_salt_uses_a_python_worker(spark, sf):
 
     regions = R.collect_regions(src.open_regions(spark, sf, "activity"))
     keys = R.tag_ranges(cells.select("row_key").distinct(), regions)
-    assert "MapInArrow" in explained(R.running_crc(keys, len(regions)))
+    assert "MapInArrow" in explained(R.running_crc(keys))
 
 
 def exchanges(text: str) -> list[str]:

@@ -145,7 +145,7 @@ def test_region_split_copy_tags_each_cell_with_its_range(spark, sf):
 def test_running_crc_restarts_per_range(spark):
     keys = spark.createDataFrame([(0, bytearray(b"a")), (0, bytearray(b"b")), (0, bytearray(b"c")), (1, bytearray(b"b"))],
                                  "range_id int, row_key binary")
-    got = {(r.range_id, bytes(r.row_key)): r.crc for r in R.running_crc(keys, 2).collect()}
+    got = {(r.range_id, bytes(r.row_key)): r.crc for r in R.running_crc(keys).collect()}
     assert got == {(0, b"a"): 0xE8B7BE43, (0, b"b"): 0x9E83486D, (0, b"c"): 0x352441C2, (1, b"b"): 0x71BEEFF9}
 
 

@@ -36,7 +36,7 @@ def _gf2_square(matrix: list[int]) -> list[int]:
 
 
 def crc32_combine(crc1: int, crc2: int, length2: int) -> int:
-    """The CRC-32 of ``A + B`` from ``crc(A)``, ``crc(B)`` and ``len(B)``.
+    """The CRC-32 of ``A + B`` from ``crc(A)``, ``crc(B)`` and ``len(B)``, by the method of zlib's ``crc32_combine``.
 
     Appending ``B`` acts on the state of ``A`` as a linear map over GF(2)
     (advance by ``len(B)`` zero bytes); the map is built by repeated squaring
@@ -87,7 +87,10 @@ def segment_crcs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def running_crc_from(starts: dict[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Like :func:`running_crc`, but the partition's first range continues from ``starts[partition]``."""
+    """CRC-32 over the concatenation of a range's keys so far, for rows sorted by ``(range_id, row_key)``.
+
+    The partition's first range continues from ``starts[partition]``; later ranges start at zero.
+    """
     part = TaskContext.get().partitionId()
     current, state, first = None, 0, True
     for batch in batches:
@@ -104,28 +107,9 @@ def running_crc_from(starts: dict[int, int], batches: Iterator[pa.RecordBatch])
             [batch.column("range_id"), batch.column("row_key"), pa.array(out, pa.int64())],
             names=["range_id", "row_key", "crc"],
         )
-LOCAL_CUMSUM_SCHEMA = "row_key BINARY, cells BIGINT, _part INT, _local BIGINT, _local_n BIGINT"
 
 
-def running_crc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """CRC-32 over the concatenation of the keys so far, restarting when ``range_id`` changes.
-
-    Expects rows sorted by ``(range_id, row_key)`` within the partition.
-    """
-    current, state = None, 0
-    for batch in batches:
-        ranges = batch.column("range_id").to_pylist()
-        keys = batch.column("row_key").to_pylist()
-        out = []
-        for rid, key in zip(ranges, keys):
-            if rid != current:
-                current, state = rid, 0
-            state = zlib.crc32(key, state)
-            out.append(state)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("range_id"), batch.column("row_key"), pa.array(out, pa.int64())],
-            names=["range_id", "row_key", "crc"],
-        )
+LOCAL_CUMSUM_SCHEMA = "row_key BINARY, cells BIGINT, _part INT, _local BIGINT, _local_n BIGINT"
 
 
 def local_cumsum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

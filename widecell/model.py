@@ -93,6 +93,10 @@ COPY_SPEC_SCHEMA = T.StructType(
 SALT_MODES = ("key", "running")
 
 
+# Ignored around names in copy requests.
+WHITE_SPACE = " \t\n\r\v\f"
+
+
 def to_key(bound: str | bytes | bytearray | None) -> bytes | None:
     """A key bound as bytes: text is UTF-8 encoded, ``None`` and empty stay unbounded."""
     if bound is None:
@@ -140,8 +144,9 @@ class CopySpec:
             return None
         pairs = []
         for item in text.split(","):
-            src, sep, dst = item.strip().partition(":")
-            pairs.append((src.strip(), dst.strip() if sep else src.strip()))
+            src, sep, dst = item.partition(":")
+            src = src.strip(WHITE_SPACE)
+            pairs.append((src, dst.strip(WHITE_SPACE) if sep else src))
         return tuple(pairs)
 
     @property

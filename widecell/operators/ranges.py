@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from widecell.functions import tasks
 from widecell.functions.ranges import MAX_INLINE_BOUNDARIES, range_index, sub_ranges
+from widecell.model import to_key
 
 
 class Region(NamedTuple):
@@ -80,7 +82,20 @@ def split_regions(regions: Sequence[Region], n: int) -> list[SubRange]:
     return out
 
 
-def running_crc(keys: DataFrame, ranges: int | None = None) -> DataFrame:
+def clip_ranges(
+    ranges: Sequence[Region | SubRange], start: str | bytes | None = None, stop: str | bytes | None = None
+) -> list[Region]:
+    """The parts of key ranges inside ``[start, stop)``; ranges outside are left out, absent bounds are open."""
+    low, high = to_key(start) or b"", to_key(stop)
+    out = []
+    for r in ranges:
+        begin, end = max(r.start, low), min(filter(None, (r.end, high)), default=b"")
+        if not end or begin < end:
+            out.append(Region(r.region_name if isinstance(r, SubRange) else r.name, begin, end))
+    return out
+
+
+def running_crc(keys: DataFrame) -> DataFrame:
     """Per range, the CRC-32 over the concatenation of its keys up to each key, in key order.
 
     ``keys`` holds distinct ``(range_id, row_key)``.  A scan in two passes, so
@@ -89,8 +104,7 @@ def running_crc(keys: DataFrame, ranges: int | None = None) -> DataFrame:
     gives every partition's checksum and byte length per range; the driver
     chains those small summaries (one row per partition and range) with
     CRC-32 combination; the second pass recomputes each partition from the
-    state its range had reached.  ``ranges`` is accepted for symmetry with
-    the range tagging and not needed.
+    state its range had reached.
     """
     ordered = (
         keys.select("range_id", "row_key")
@@ -101,8 +115,9 @@ def running_crc(keys: DataFrame, ranges: int | None = None) -> DataFrame:
     summary = ordered.mapInArrow(tasks.segment_crcs, tasks.SEGMENT_SCHEMA).collect()
     starts: dict[int, int] = {}
     carry_range, carry_state = None, 0
-    for part in sorted({r.part for r in summary}):
-        segments = sorted((r for r in summary if r.part == part), key=lambda r: r.position)
+    ordered_summary = sorted(summary, key=lambda r: (r.part, r.position))
+    for part, rows in groupby(ordered_summary, key=lambda r: r.part):
+        segments = list(rows)
         head = segments[0]
         start = carry_state if head.range_id == carry_range else 0
         starts[part] = start

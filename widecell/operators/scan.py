@@ -37,11 +37,6 @@ from widecell.model import (
 
 # Delete resolution splits a (row_key, family) group into buckets of about this many cells.
 BUCKET_CELLS = 2_000_000
-# At most this many groups are split: only groups holding at least 1/MAX_HOT_GROUPS of all
-# cells qualify, so the list of hot groups that is broadcast has a proven size bound.
-MAX_HOT_GROUPS = 10_000
-# Upper limit on the buckets of one group (and on how often its markers are copied).
-MAX_BUCKETS = 4096
 
 
 def filter_row_range(cells: DataFrame, start: str | bytes | None = None, stop: str | bytes | None = None) -> DataFrame:
@@ -107,16 +102,14 @@ def dedup_coordinates(cells: DataFrame) -> DataFrame:
 def hot_groups(cells: DataFrame, bucket_cells: int = BUCKET_CELLS) -> DataFrame:
     """The ``(row_key, family)`` groups too big for one task, with the buckets to split each into.
 
-    A group is hot when it holds at least ``bucket_cells`` cells and at least
-    ``1 / MAX_HOT_GROUPS`` of all cells, so there are never more than
-    ``MAX_HOT_GROUPS`` of them and the table is safe to broadcast.  Counting
-    is a partial aggregation, so a hot group is summed inside each task.
+    A group is hot when it holds more than ``bucket_cells`` cells.  There are at most as many
+    of them as the table has multiples of ``bucket_cells`` cells, half a million for 10^12
+    cells, so the list is safe to broadcast.  Counting is a partial aggregation, so a hot
+    group is summed inside each task.
     """
-    total = cells.agg(F.count("*")).scalar()
     counts = cells.groupBy("row_key", "family").agg(F.count("*").alias("_n"))
-    floor = F.greatest(total / F.lit(MAX_HOT_GROUPS), F.lit(bucket_cells))
-    buckets = F.least(F.ceil(F.col("_n") / F.lit(bucket_cells)), F.lit(MAX_BUCKETS)).cast("int")
-    return counts.filter(F.col("_n") >= floor).select("row_key", "family", buckets.alias("_buckets"))
+    buckets = F.ceil(F.col("_n") / F.lit(bucket_cells)).cast("int")
+    return counts.filter(F.col("_n") > bucket_cells).select("row_key", "family", buckets.alias("_buckets"))
 
 
 def _with_buckets(df: DataFrame, hot: DataFrame) -> DataFrame:

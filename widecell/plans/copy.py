@@ -56,8 +56,8 @@ def plan_copy(cells: DataFrame, spec: CopySpec, ranges: list[R.Region | R.SubRan
         starts = [b""] + bounds
         ranges = [R.Region(f"range-{i}", a, b) for i, (a, b) in enumerate(zip(starts, bounds + [b""]))]
     if ranges is not None and spec.region_split:
-        ranges = R.split_regions([r if isinstance(r, R.Region) else R.Region(r.region_name, r.start, r.end) for r in ranges],
-                                 spec.region_split)
+        # The row range bounds the regions before they are cut, so the cuts divide only what is copied.
+        ranges = R.split_regions(R.clip_ranges(ranges, spec.start_row, spec.stop_row), spec.region_split)
     scanned = S.scan_table(
         cells,
         spec.start_row,
@@ -94,7 +94,7 @@ def running_salt(cells: DataFrame, ranges: list[R.Region | R.SubRange], n: int)
     join back to the cells on the key.
     """
     keys = R.tag_ranges(cells.select("source_key").distinct(), ranges, column="source_key")
-    crcs = R.running_crc(keys.withColumnRenamed("source_key", "row_key"), len(ranges))
+    crcs = R.running_crc(keys.withColumnRenamed("source_key", "row_key"))
     salts = crcs.select(
         F.col("row_key").alias("source_key"), F.substring(uint_be_bytes(F.col("crc"), 4), 5 - n, n).alias("_salt")
     )
@@ -150,8 +150,10 @@ def copy_between(
     The dump is read with the cell schema; malformed rows go to ``quarantine``
     when given.  ``families`` is a family catalog checked before writing.
     """
-    cells = src.load_valid_cells(spark, source, quarantine_path=quarantine)
     catalog = src.read_families(spark, families) if families else None
+    if catalog is not None:
+        check_families(spec, catalog, "activity", "activity_new")
+    cells = src.load_valid_cells(spark, source, quarantine_path=quarantine)
     return run_copy(cells, spec, target, catalog)
 
 
@@ -164,10 +166,12 @@ COPY_TABLE_SQL = "WITH " + ",".join([VALID_SOURCE, DEDUP, LIVE, NEWEST, COPIED])
 
 def copy_table(spark: SparkSession, tables: str) -> DataFrame:
     """The standard copy into a new folder; returns the cells read back from it."""
+    families = _families(spark, tables)
+    check_families(STANDARD_SPEC, families, "activity", "activity_new")
     cells = src.load_valid_cells(
         spark, src.table_path(tables, "source_cells"), quarantine_path=new_work_folder(spark, "quarantine")
     )
-    result = run_copy(cells, STANDARD_SPEC, new_work_folder(spark, "copy"), _families(spark, tables))
+    result = run_copy(cells, STANDARD_SPEC, new_work_folder(spark, "copy"), families)
     return spark.read.parquet(result.target).select("row_key", "family", "qualifier", "ts", "value")
 
 
@@ -274,7 +278,7 @@ def copy_table_region_split(spark: SparkSession, tables: str, n: int = 2) -> Dat
     bounds = range_table(spark, subs).select(
         "range_id", F.col("start_key").alias("range_start"), F.col("end_key").alias("range_end")
     )
-    return spark.read.parquet(target).join(F.broadcast(bounds), "range_id").select(
+    return sink.read_by_ranges(spark, target, planned.schema).join(F.broadcast(bounds), "range_id").select(
         "row_key", "family", "qualifier", "ts", "value", "range_start", "range_end"
     )
 

@@ -138,6 +138,6 @@ def write_table_by_regions(spark: SparkSession, tables: str, n: int = 1) -> Data
     visible = S.default_scan(src.source_cells(spark, tables)).withColumn("row_key", salted_key(F.col("row_key"), n))
     target = new_work_folder(spark, "by-regions")
     sink.write_by_ranges(visible, target, R.starts_of(regions))
-    return spark.read.parquet(target).select(
+    return sink.read_by_ranges(spark, target, visible.schema).select(
         "row_key", "family", "qualifier", "ts", "value", R.name_of_range(regions).alias("region_name")
     )

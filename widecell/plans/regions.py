@@ -189,7 +189,7 @@ def salt_row_keys_running(spark: SparkSession, tables: str, n: int = 2) -> DataF
     """Running salt per source region: each key prefixed by a CRC-32 over all earlier keys of its region."""
     regions = source_regions(spark, tables)
     keys = R.tag_ranges(src.source_cells(spark, tables).select("row_key").distinct(), regions)
-    salted = R.running_crc(keys, len(regions))
+    salted = R.running_crc(keys)
     salt = F.substring(uint_be_bytes(F.col("crc"), 4), 5 - n, n)
     return salted.select(
         R.name_of_range(regions).alias("region_name"), "row_key", F.concat(salt, F.col("row_key")).alias("salted_key")

@@ -59,17 +59,20 @@ class ResumableCopy:
         data = json.loads(text)
         return CopyResult(self.target, data["rows_copied"], data["cells_copied"])
 
-    def run(self, cells: DataFrame, spec: CopySpec, max_units: int | None = None) -> CopyResult | None:
+    def run(
+        self, cells: DataFrame, spec: CopySpec, max_units: int | None = None, units_at_once: int = 8
+    ) -> CopyResult | None:
         """Copy the units not yet committed (at most ``max_units`` of them in this run).
 
+        Units are copied and committed ``units_at_once`` at a time, so a stopped run loses one such wave at most.
         Returns the report once every unit is committed, else ``None``.
         """
         done = self.committed()
         todo = [i for i in range(len(self.units)) if i not in done]
         if max_units is not None:
             todo = todo[:max_units]
-        if todo:
-            self._copy_units(cells, spec, todo)
+        for at in range(0, len(todo), units_at_once):
+            self._copy_units(cells, spec, todo[at : at + units_at_once])
         if len(self.committed()) < len(self.units):
             return None
         result = self.report()

@@ -17,7 +17,7 @@ from widecell.model import CELL_COLUMNS, COORDINATE
 from widecell.operators import scan as S
 from widecell.operators import transform as X
 from widecell.plans.sql import DEDUP, LIVE, NEWEST, SCAN_CTES, VALID_SOURCE, crc32_sql
-from widecell.session import new_work_folder
+from widecell.session import checkpoint_root, new_work_folder
 from widecell.sources import tables as src
 
 VALIDATE_SOURCE_CELLS_SQL = "WITH " + VALID_SOURCE + " SELECT * FROM valid"
@@ -297,7 +297,9 @@ def merge_edits(cells: DataFrame, edits: DataFrame) -> DataFrame:
 def replay_edit_log(spark: SparkSession, tables: str) -> DataFrame:
     """The source table as it reads after every logged edit is applied."""
     edits = edit_cells(src.read_edit_log(spark, src.table_path(tables, "edit_log")))
-    merged = merge_edits(src.source_cells(spark, tables), edits)
+    checkpoint_root(spark)
+    # The scan reads its input once per kind of marker; the merge runs once.
+    merged = merge_edits(src.source_cells(spark, tables), edits).checkpoint()
     return S.default_scan(merged)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from widecell.functions.keys import key_lit
 from widecell.functions.ranges import range_index
-from widecell.model import SALT_MODES, CopySpec
+from widecell.model import SALT_MODES, WHITE_SPACE, CopySpec
 from widecell.operators import ranges as R
 from widecell.plans.copy import plan_copy, run_copy
 from widecell.session import new_work_folder
@@ -54,15 +54,20 @@ def _names(catalog: dict[str, list[str]], table: Column) -> Column:
     return F.element_at(lookup, table)
 
 
+def _bare(text: Column) -> Column:
+    """Text without white space around it, as :meth:`CopySpec.parse_families` reads it."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def refusal_reason(catalog: dict[str, list[str]]) -> Column:
     """The first rule a copy request breaks, or null when it is valid."""
     known = list(catalog)
     src_f = _names(catalog, F.col("source_table"))
     tgt_f = _names(catalog, F.col("target_table"))
-    items = F.transform(F.split(F.col("families"), ","), lambda x: F.trim(x))
-    reads = F.transform(items, lambda x: F.trim(F.substring_index(x, ":", 1)))
+    items = F.transform(F.split(F.col("families"), ","), _bare)
+    reads = F.transform(items, lambda x: _bare(F.substring_index(x, ":", 1)))
     writes = F.transform(
-        items, lambda x: F.when(F.instr(x, ":") > 0, F.trim(F.substr(x, F.instr(x, ":") + 1))).otherwise(F.trim(x))
+        items, lambda x: F.when(F.instr(x, ":") > 0, _bare(F.substr(x, F.instr(x, ":") + 1))).otherwise(_bare(x))
     )
     bad_listed = F.exists(reads, lambda r: ~F.array_contains(src_f, r)) | F.exists(
         writes, lambda w: ~F.array_contains(tgt_f, w)
@@ -70,7 +75,7 @@ def refusal_reason(catalog: dict[str, list[str]]) -> Column:
     bad_all = F.exists(src_f, lambda f: ~F.array_contains(tgt_f, f))
     unknown_family = F.when(F.col("families").isNull(), bad_all).otherwise(bad_listed)
     return (
-        F.when(F.trim(F.col("target_table")) == "", F.lit("no_target"))
+        F.when(_bare(F.col("target_table")) == "", F.lit("no_target"))
         .when(~F.col("source_table").isin(*known) | ~F.col("target_table").isin(*known), F.lit("unknown_table"))
         .when(
             F.col("start_time").isNotNull() & F.col("end_time").isNotNull() & (F.col("start_time") > F.col("end_time")),
@@ -138,9 +143,8 @@ def copy_specs_batch(spark: SparkSession, tables: str, parallel: int = 4) -> Dat
 
     def run(row) -> tuple[int, int, int]:
         spec = spec_of(row)
-        ranges = R.split_regions(regions, spec.region_split) if spec.region_split else regions
         target = new_work_folder(spark, f"spec-{row.spec_id}")
-        done = run_copy(cells, spec, target, families, row.source_table, row.target_table, ranges)
+        done = run_copy(cells, spec, target, families, row.source_table, row.target_table, regions)
         return row.spec_id, done.rows_copied, done.cells_copied
 
     # Requests are independent jobs; a few run at once so small ones fill idle executors.

@@ -7,11 +7,13 @@ folder or nothing.  An existing target is refused before any work starts.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from widecell.functions.ranges import range_index
 
@@ -113,10 +115,10 @@ def cluster_by_key(cells: DataFrame) -> DataFrame:
     return cells.repartitionByRange("row_key").sortWithinPartitions(*_cell_order(cells))
 
 
-def cluster_by_cell(cells: DataFrame) -> DataFrame:
-    """Range-partition on the whole cell order, so files stay sorted and disjoint
+def cluster_by_cell(cells: DataFrame, first: Sequence[str] = ()) -> DataFrame:
+    """Range-partition on ``first`` and the whole cell order, so files stay sorted and disjoint
     while a very large row is split over several tasks and files."""
-    order = _cell_order(cells)
+    order = [*map(F.col, first), *_cell_order(cells)]
     return cells.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
@@ -136,10 +138,20 @@ def write_by_ranges(cells: DataFrame, target: str, boundaries: Sequence[bytes])
     range, or a single very large row, is written by several tasks in parallel.
     """
     spark = cells.sparkSession
-    tagged = cluster_by_cell(cells.withColumn("range_id", range_index(F.col("row_key"), boundaries)))
+    tagged = cells.withColumn("range_id", range_index(F.col("row_key"), boundaries))
+    # Spark writes one folder per range in the order of range_id; leading with it keeps the key order in each file.
+    tagged = cluster_by_cell(tagged, ["range_id"])
     publish(spark, lambda path: tagged.write.mode("errorifexists").partitionBy("range_id").parquet(path), target)
 
 
+def read_by_ranges(spark: SparkSession, target: str, columns: T.StructType) -> DataFrame:
+    """The cells that :func:`write_by_ranges` wrote, with ``range_id``; ``columns`` is the schema of the written cells.
+
+    A table without cells has no file to take a schema from, so the schema is given.
+    """
+    return spark.read.schema(T.StructType([*columns, T.StructField("range_id", T.IntegerType())])).parquet(target)
+
+
 class VersionedTable:
     """A table folder whose current contents are one immutable version.
 
@@ -161,17 +173,19 @@ class VersionedTable:
         names = self.fs.list(f"{self.root}/{self.POINTERS}")
         return sorted(int(n) for n in names if n.isdigit())
 
-    def _point(self, version: str) -> None:
+    def _point(self, version: str, batch_id: int | None = None) -> None:
         numbers = self._numbers()
         nxt = (numbers[-1] + 1) if numbers else 1
-        self.fs.write_text(f"{self.root}/{self.POINTERS}/{nxt:012d}", version)
+        pointer = json.dumps({"version": version, "batch_id": batch_id})
+        self.fs.write_text(f"{self.root}/{self.POINTERS}/{nxt:012d}", pointer)
 
-    def current(self) -> str | None:
+    def _pointer(self) -> dict:
         numbers = self._numbers()
-        if not numbers:
-            return None
-        text = self.fs.read_text(f"{self.root}/{self.POINTERS}/{numbers[-1]:012d}")
-        return text.strip() if text else None
+        text = self.fs.read_text(f"{self.root}/{self.POINTERS}/{numbers[-1]:012d}") if numbers else None
+        return json.loads(text) if text else {}
+
+    def current(self) -> str | None:
+        return self._pointer().get("version")
 
     def location(self) -> str:
         version = self.current()
@@ -190,24 +204,21 @@ class VersionedTable:
 
     def last_batch(self) -> int:
         """The streaming batch id recorded with the current version, or -1."""
-        version = self.current() or ""
-        tail = version.rsplit("-b", 1)
-        return int(tail[1]) if version.startswith("v-") and len(tail) == 2 and tail[1].isdigit() else -1
+        batch_id = self._pointer().get("batch_id")
+        return -1 if batch_id is None else batch_id
 
     def commit(self, cells: DataFrame, batch_id: int | None = None) -> str:
         """Write ``cells`` as a new version and make it current; returns its name.
 
         With a ``batch_id`` (from ``foreachBatch``) the id is recorded in the
-        version name, so a batch replayed after a restart can be recognised.
+        pointer file, so a batch replayed after a restart can be recognised.
         Tables with a ``row_key`` are written key-clustered.
         """
         previous = self.current()
         number = int(previous.split("-")[1]) + 1 if previous and previous.startswith("v-") else 1
         version = f"v-{number:08d}-{uuid.uuid4().hex[:8]}"
-        if batch_id is not None:
-            version += f"-b{batch_id}"
         target = f"{self.root}/{version}"
         out = cluster_by_cell(cells) if "row_key" in cells.columns else cells
         publish(self.spark, lambda path: out.write.mode("errorifexists").parquet(path), target)
-        self._point(version)
+        self._point(version, batch_id)
         return version

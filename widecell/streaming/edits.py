@@ -99,9 +99,11 @@ def _replace_by_key(table: sink.VersionedTable, keys: list[str]):
     def apply(updates: DataFrame, batch_id: int) -> None:
         if batch_id <= table.last_batch():
             return
+        updates = updates.persist()  # read twice below; the stateful part of the batch runs once
         current = table.read() if table.current() else updates.limit(0)
         kept = current.join(updates.select(*keys), keys, "left_anti")
         table.commit(kept.unionByName(updates), batch_id)
+        updates.unpersist()
 
     return apply
 
@@ -302,7 +304,8 @@ def stream_latest_values(spark: SparkSession, tables: str) -> DataFrame:
     table = EditTable(spark, f"{work}/table")
     table.start(spark.createDataFrame([], CELL_TABLE_SCHEMA))
     run_until_caught_up(start_latest(spark, src.table_path(tables, "edit_log"), table, f"{work}/checkpoint"))
-    return latest_values(table.read())
+    # Delete resolution reads its input once per kind of marker; base and edits are resolved once.
+    return latest_values(table.read().checkpoint())
 
 
 # Reference SQL over the whole log, stating what each stream converges to.
