@@ -39,10 +39,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
     Rows that repeat id and text become one.  Documents without an id cannot be told apart and stay, once per text.
     """
     groups = ngram_join.similar_documents(docs, shingle=5, percent=80)
-    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    same = docs["doc_id"].eqNullSafe(stay["doc_id"])
-    kept = docs.join(stay.hint("shuffle_hash"), same, "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count("*").alias("n"))
+    rows = docs.select(F.struct("*").alias("row"))
+    kept = rows.join(stay.hint("shuffle_hash"), F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    # Only rows that repeat an id need a second look at their texts.
+    repeated = kept.where("n > 1").select("row.*").dropDuplicates(["doc_id", "text"])
+    return kept.where("n = 1").select("row.*").unionByName(repeated)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

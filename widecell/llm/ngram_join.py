@@ -36,6 +36,8 @@ from widecell.session import checkpoint_root
 BLOCK = 2048
 _ELEMENT_BITS = 52
 _STORED_BYTES = 6
+# Of a part key, the receiving partition and this many bytes travel; keys that are equal by chance cost a comparison.
+_KEY_BYTES = 5
 
 
 class SizeBands:
@@ -142,6 +144,19 @@ def fold(sketch: np.ndarray, length: int) -> np.ndarray:
     return sketch
 
 
+def shortened(numbers: np.ndarray, size: int) -> np.ndarray:
+    """The lowest ``size`` bytes of every number, one row each."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8)[:, :size])
+
+
+def widened(raw: bytes, size: int) -> np.ndarray:
+    """Numbers again from what :func:`shortened` left of them."""
+    short = np.frombuffer(raw, np.uint8).reshape(-1, size)
+    wide = np.zeros((len(short), 8), np.uint8)
+    wide[:, :size] = short
+    return wide.view(np.uint64).ravel()
+
+
 def similar_documents(
     docs: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -208,7 +223,7 @@ def _bucket_hits(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
             for partition in np.flatnonzero(np.diff(cuts)).tolist():
                 part = order[cuts[partition] : cuts[partition + 1]]
                 names, counts = np.unique(owner[part], return_counts=True)
-                packed = (keys[part], sets.names[names], counts.astype(np.uint16 if counts.max() < 1 << 16 else np.int64))
+                packed = (shortened(keys[part], _KEY_BYTES), sets.names[names], counts.astype(np.uint16 if counts.max() < 1 << 16 else np.int64))
                 yield words.batch(
                     partition=pa.array([partition], pa.int32()),
                     **{c: pa.array([a.tobytes()], pa.binary()) for c, a in zip(("keys", "names", "counts"), packed)},
@@ -220,7 +235,7 @@ def _bucket_hits(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
             for row in batch.to_pylist():
                 name = np.frombuffer(row["names"], np.int64)
                 counts = np.frombuffer(row["counts"], np.uint16 if len(row["counts"]) == 2 * len(name) else np.int64)
-                keys.append(np.frombuffer(row["keys"], np.uint64))
+                keys.append(widened(row["keys"], _KEY_BYTES) | np.uint64(row["partition"] << 8 * _KEY_BYTES))
                 names.append(np.repeat(name, counts))
         key, name = np.concatenate(keys), np.concatenate(names)
         del keys, names
@@ -261,8 +276,7 @@ def _sets_of(rows: DataFrame, members: DataFrame, hits: DataFrame, shingle: int)
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text"):
             sets = ShingleSets(batch.column("text"), shingle)
-            stored = (sets.elements >> np.uint64(_ELEMENT_BITS - 8 * _STORED_BYTES)).view(np.uint8)
-            stored = np.ascontiguousarray(stored.reshape(-1, 8)[:, :_STORED_BYTES])
+            stored = shortened(sets.elements >> np.uint64(_ELEMENT_BITS - 8 * _STORED_BYTES), _STORED_BYTES)
             cuts = list(zip(sets.first[:-1].tolist(), sets.first[1:].tolist()))
             yield words.batch(
                 name=sets.names,
@@ -297,11 +311,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _tagged(column: pa.Array, sizes: np.ndarray) -> np.ndarray:
     """Stored elements of all rows in one array, with the row number in the bits above them."""
-    raw = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, _STORED_BYTES)
-    wide = np.zeros((len(raw), 8), np.uint8)
-    wide[:, :_STORED_BYTES] = raw
     row = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
-    return wide.view(np.uint64).ravel() | row << np.uint64(8 * _STORED_BYTES)
+    return widened(b"".join(column.to_pylist()), _STORED_BYTES) | row << np.uint64(8 * _STORED_BYTES)
 
 
 def _across_components(hits: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
