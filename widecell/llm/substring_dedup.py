@@ -65,7 +65,7 @@ def _pack(window: int, buckets: int):
     """Map side: per slice and bucket, its distinct super-k-mers as one compressed string, with their counts."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(3).compress
+        compress = zstandard.ZstdCompressor(6).compress
         for batch in words.slices(batches, "text", SLICE_BYTES):
             data, bounds = words.buffer(batch.column("text"))
             found = SuperKmers(data, bounds, window)
@@ -82,11 +82,10 @@ def _pack(window: int, buckets: int):
             cuts = np.flatnonzero(np.diff(bucket[kept], prepend=-1, append=buckets))
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
                 strings = [raw[s:e] for s, e in zip(starts[a:b].tolist(), ends[a:b].tolist())]
-                keys = np.stack([low[first[a:b]], content[first[a:b]], counts[a:b].astype(np.uint64)])
+                numbers = np.stack([counts[a:b], ends[a:b] - starts[a:b]])
                 yield words.batch(
                     bucket=pa.array([bucket[kept[a]]], pa.int32()),
-                    keys=pa.array([keys.tobytes()], pa.binary()),
-                    lengths=pa.array([(ends[a:b] - starts[a:b]).astype(np.int64).tobytes()], pa.binary()),
+                    numbers=pa.array([compress(numbers.tobytes())], pa.binary()),
                     strings=pa.array([compress(b"".join(strings))], pa.binary()),
                 )
 
@@ -98,22 +97,24 @@ def _count(window: int):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor().decompress
-        keys, windows, owners, total = [], [], [], 0
+        keys, counts, windows, owners, total = [], [], [], [], 0
         for batch in batches:
             for packed in batch.to_pylist():
-                key = np.frombuffer(packed["keys"], np.uint64).reshape(3, -1)
-                bounds = np.concatenate([[0], np.cumsum(np.frombuffer(packed["lengths"], np.int64))])
-                found = words.split_words(np.frombuffer(decompress(packed["strings"]), np.uint8), bounds)
-                inside = words.windows_inside(found, window)
-                windows.append(words.window_hashes(found.hashes(), window)[inside])
-                owners.append((found.text_of()[: len(inside)][inside] + total).astype(np.int32))
-                keys.append(key)
-                total += key.shape[1]
+                copies, lengths = np.frombuffer(decompress(packed["numbers"]), np.int64).reshape(2, -1)
+                bounds = np.concatenate([[0], np.cumsum(lengths)])
+                # All windows of a packed string share their minimiser, so each string is one super-k-mer again.
+                found = SuperKmers(np.frombuffer(decompress(packed["strings"]), np.uint8), bounds, window)
+                inside = words.windows_inside(found.words, window)
+                windows.append(words.window_hashes(found.hashes, window)[inside])
+                owners.append((found.words.text_of()[: len(inside)][inside] + total).astype(np.int32))
+                keys.append(np.stack([found.minimiser, found.content]))
+                counts.append(copies)
+                total += len(copies)
         if not total:
             return
-        low, content, copies = np.concatenate(keys, axis=1)
-        owner = np.concatenate(owners)
-        del keys, owners
+        low, content = np.concatenate(keys, axis=1)
+        copies, owner = np.concatenate(counts), np.concatenate(owners)
+        del keys, counts, owners
         # Equal windows have equal minimisers; adding these to the hash makes a window's identity 128 bits wide.
         window_hash = np.concatenate(windows)
         del windows
@@ -122,7 +123,7 @@ def _count(window: int):
         new = np.ones(len(order), dtype=bool)
         new[1:] = (ranked[1:] != ranked[:-1]) | (lows[1:] != lows[:-1])
         first = np.flatnonzero(new)
-        sums = np.add.reduceat(copies[owner[order]].astype(np.int64), first)
+        sums = np.add.reduceat(copies[owner[order]], first)
         repeated = np.zeros(len(order), dtype=bool)
         repeated[order] = np.repeat(sums > 1, np.diff(np.append(first, len(order))))
         # Merge neighbouring repeated windows of one super-k-mer into ranges of its words.
@@ -201,7 +202,7 @@ def drop_repeated_passages(
     kind = rows.schema["id"].dataType.simpleString()
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     packed = rows.select("text").mapInArrow(
-        _pack(window, buckets), "bucket int, keys binary, lengths binary, strings binary"
+        _pack(window, buckets), "bucket int, numbers binary, strings binary"
     )
     repeated = packed.repartitionById(buckets, "bucket").mapInArrow(
         _count(window), "minimiser long, content long, lo long, hi long"
