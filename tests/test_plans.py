@@ -1,5 +1,8 @@
 """The physical plans are the ones wanted at scale: pushed filters, narrow paths, no Python on hot paths."""
 
+import re
+
+from widecell.operators import merge
 from widecell.operators import scan as S
 from widecell.plans import copy, reports, scans
 from widecell.sources import tables as src
@@ -62,7 +65,45 @@ def test_delete_resolution_shuffles_puts_once_when_nothing_is_broadcast(spark, s
         with_values = [sec for sec in exchanges(text) if "value#" in sec.split("Arguments")[0]]
         assert len(with_values) == 1, with_values
         assert "REPARTITION_BY_COL" in with_values[0] and "_salt" in with_values[0]
-        assert text.count("SortMergeJoin") >= 3
+        assert text.count("SortMergeJoin") >= 2
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_delete_resolution_reads_values_once_and_the_rest_without_them(spark, sf):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = explained(S.live_puts(src.source_cells(spark, sf)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    scans_read = [sec for sec in text.split("\n\n") if "Scan parquet" in sec and "ReadSchema" in sec]
+    assert len(scans_read) <= 4, len(scans_read)
+
+
+def test_latest_versions_shuffle_values_once(spark, sf):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = explained(S.latest_versions(src.source_cells(spark, sf), 3))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(exchanges(text)) == 1
+
+
+def test_size_reports_shuffle_no_values(spark, sf):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for report in (
+            reports.family_statistics, reports.duplicate_cell_report, reports.wide_row_statistics, reports.ttl_expiry_report,
+        ):
+            text = explained(report(spark, sf))
+            read = {v for sec in text.split("\n\n") if "Scan parquet" in sec for v in re.findall(r"\bvalue#\d+", sec)}
+            shuffled = {v for sec in exchanges(text) for v in re.findall(r"\bvalue#\d+", sec)}
+            assert read and not read & shuffled, report.__name__
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_compaction_limits_versions_before_the_shuffle(spark, sf):
+    text = explained(merge.compact(src.source_cells(spark, sf), {"d": 2, "tx": 3}, {}, 0))
+    assert "WindowGroupLimit" in text

@@ -45,15 +45,13 @@ def compact(
     if expiry:
         cutoff = F.element_at(F.create_map(*[F.lit(x) for kv in sorted(expiry.items()) for x in kv]), F.col("family"))
         keep = keep.filter(cutoff.isNull() | (F.col("ts") >= cutoff))
-    if max_versions:
-        cap = F.element_at(
-            F.create_map(*[F.lit(x) for kv in sorted(max_versions.items()) for x in kv]), F.col("family")
-        )
-        newest = Window.partitionBy(*COLUMN_KEY).orderBy(F.col("ts").desc())
-        keep = keep.withColumn("_rank", F.row_number().over(newest)).filter(
-            cap.isNull() | (F.col("_rank") <= cap)
-        ).drop("_rank")
-    return keep
-
-
-
+    if not max_versions:
+        return keep
+    cap = F.element_at(F.create_map(*[F.lit(x) for kv in sorted(max_versions.items()) for x in kv]), F.col("family"))
+    newest = Window.partitionBy(*COLUMN_KEY).orderBy(F.col("ts").desc())
+    capped = F.col("family").isin(*sorted(max_versions))
+    # The largest cap is a plain number, so Spark limits every column by it before the shuffle.
+    trimmed = keep.filter(capped).withColumn("_rank", F.row_number().over(newest)).filter(
+        (F.col("_rank") <= max(max_versions.values())) & (F.col("_rank") <= cap)
+    )
+    return trimmed.drop("_rank").unionByName(keep.filter(~capped))

@@ -5,11 +5,11 @@ cell).  Filters are narrow and reach the Parquet scan as pushed predicates.
 Coordinate dedup, delete resolution and version limits shuffle; they are
 written so that no single row, family or column has to fit in one task:
 
-* delete resolution hash-partitions cells on ``(row_key, family, salt)``
-  where the salt is a hash of ``(qualifier, ts)``, so even a very hot
-  column is spread over many tasks.  Column and family markers are first
-  aggregated to one maximum per column / family (a small table) and then
-  copied to every salt bucket, so all joins run on one partitioning;
+* delete resolution hash-partitions cells on ``(row_key, family, salt)``.
+  In hot groups the salt spreads columns over all buckets and the versions
+  of one column over some of them.  Column and family markers are first
+  aggregated to one maximum per column / family and then copied to the
+  buckets that can hold their cells, so all joins run on one partitioning;
 * version limits are per-column top-n windows that Spark plans with a
   partial group limit before the shuffle, so at most ``n`` versions of a
   column leave each map task.
@@ -117,8 +117,28 @@ def _with_buckets(df: DataFrame, hot: DataFrame) -> DataFrame:
     return joined.withColumn("_buckets", F.coalesce(F.col("_buckets"), F.lit(1)))
 
 
+def _column_spread() -> Column:
+    """Over how many buckets of its group one column is dealt: about the square root of their number.
+
+    So a column marker has few copies even where a row has millions of deleted columns, and a column with a very
+    long history is still split.
+    """
+    return F.ceil(F.sqrt("_buckets")).cast("int")
+
+
+def _bucket(step: Column) -> Column:
+    """The bucket ``step`` places after the first one of the column."""
+    return F.pmod(F.xxhash64("qualifier") + step, F.col("_buckets").cast("long")).cast("int").alias("_salt")
+
+
 def _salt() -> Column:
-    return F.pmod(F.xxhash64("qualifier", "ts"), F.col("_buckets").cast("long")).cast("int").alias("_salt")
+    return _bucket(F.pmod(F.xxhash64("ts"), _column_spread().cast("long")))
+
+
+def _column_buckets(markers: DataFrame) -> DataFrame:
+    """Each column marker once for every bucket its column is dealt to."""
+    copies = markers.withColumn("_step", F.explode(F.sequence(F.lit(0), _column_spread() - 1)))
+    return copies.select("row_key", "family", "qualifier", "_column_ts", _bucket(F.col("_step").cast("long")))
 
 
 def _every_bucket() -> Column:
@@ -138,55 +158,53 @@ def hidden_flags(
     ``ts <=`` its own; ``DeleteFamily`` hides all puts of its row and family at
     ``ts <=`` its own.  ``seq`` plays no part in hiding.
 
-    ``put_filter`` restricts the puts before the shuffle (a time window, for
-    instance); markers are never filtered by it, since a marker outside a
-    window still hides puts inside it.
-
-    Puts are hash-partitioned once on ``(row_key, family, salt)``.  The salt is
-    0 except in hot groups (see :func:`hot_groups`), where a hash of
-    ``(qualifier, ts)`` splits the group into buckets of about ``bucket_cells``
-    cells, so one very large row or column is spread over many tasks.  The
-    exact ``Delete`` markers carry the same salt, and the per-column and
-    per-family maxima are copied to every bucket of their group, so the
-    three joins reuse that one partitioning (or broadcast the marker side
-    when Spark finds it small).
+    ``put_filter`` is a condition on ``ts`` that restricts the puts before the
+    shuffle (a time window, for instance).  It never limits column and family
+    markers, since these hide puts inside a window from outside it.
+
+    Puts are hash-partitioned once on ``(row_key, family, salt)``, together
+    with the ``Delete`` markers, which share their coordinates.  The salt is
+    0 except in hot groups (see :func:`hot_groups`), which it splits into
+    buckets of about ``bucket_cells`` cells, so one very large row or column
+    is spread over many tasks.  The per-column and per-family maxima are
+    copied to the buckets that hold their cells, so both joins reuse that one
+    partitioning (or broadcast the marker side when Spark finds it small).
     """
     keys = ["row_key", "family", "_salt"]
-    puts = cells.filter(F.col("cell_type") == PUT)
+    exact = cells.filter(F.col("cell_type").isin(PUT, DELETE))
     if put_filter is not None:
-        puts = puts.filter(put_filter)
-    markers = cells.filter(F.col("cell_type") != PUT)
+        exact = exact.filter(put_filter)
     hot = hot_groups(cells, bucket_cells)
 
-    puts = _with_buckets(puts, hot).select("row_key", "family", "qualifier", "ts", "value", "seq", _salt())
-    puts = puts.repartition(*keys)
-    puts = puts.groupBy(*keys, "qualifier", "ts").agg(
-        F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")
+    is_put = F.col("cell_type") == PUT
+    exact = _with_buckets(exact, hot).select(
+        "row_key", "family", "qualifier", "ts", "value", "seq", is_put.alias("_put"), _salt()
     )
-    exact = (
-        _with_buckets(markers.filter(F.col("cell_type") == DELETE), hot)
-        .select("row_key", "family", "qualifier", "ts", _salt())
-        .repartition(*keys)
-        .distinct()
-        .withColumn("_by_delete", F.lit(True))
+    put_seq = F.when(F.col("_put"), F.col("seq"))
+    puts = (
+        exact.repartition(*keys)
+        .groupBy(*keys, "qualifier", "ts")
+        .agg(
+            F.max_by("value", put_seq).alias("value"),
+            F.max(put_seq).alias("seq"),
+            F.bool_or("_put").alias("_any_put"),
+            F.bool_or(~F.col("_put")).alias("by_delete"),
+        )
+        .filter("_any_put")
     )
-    per_column = _with_buckets(
-        markers.filter(F.col("cell_type") == DELETE_COLUMN).groupBy(*COLUMN_KEY).agg(F.max("ts").alias("_column_ts")),
+    per_column = _column_buckets(_with_buckets(
+        cells.filter(F.col("cell_type") == DELETE_COLUMN).groupBy(*COLUMN_KEY).agg(F.max("ts").alias("_column_ts")),
         hot,
-    ).select("row_key", "family", "qualifier", "_column_ts", _every_bucket())
+    ))
     per_family = _with_buckets(
-        markers.filter(F.col("cell_type") == DELETE_FAMILY).groupBy("row_key", "family").agg(F.max("ts").alias("_family_ts")),
+        cells.filter(F.col("cell_type") == DELETE_FAMILY).groupBy("row_key", "family").agg(F.max("ts").alias("_family_ts")),
         hot,
     ).select("row_key", "family", "_family_ts", _every_bucket())
-    flagged = (
-        puts.join(exact, [*keys, "qualifier", "ts"], "left")
-        .join(per_column, [*keys, "qualifier"], "left")
-        .join(per_family, keys, "left")
-    )
+    flagged = puts.join(per_column, [*keys, "qualifier"], "left").join(per_family, keys, "left")
     return flagged.select(
         *VISIBLE_COLUMNS,
         "seq",
-        F.coalesce(F.col("_by_delete"), F.lit(False)).alias("by_delete"),
+        "by_delete",
         F.coalesce(F.col("ts") <= F.col("_column_ts"), F.lit(False)).alias("by_column"),
         F.coalesce(F.col("ts") <= F.col("_family_ts"), F.lit(False)).alias("by_family"),
     )
@@ -222,11 +240,26 @@ def newest_versions(cells: DataFrame, n: int | None, partition: list[str] | None
     return cells.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n).drop("_rank")
 
 
+def newest_puts(cells: DataFrame, n: int | None) -> DataFrame:
+    """The ``n`` newest puts of each column with their ``seq``, markers ignored; equal coordinates count once.
+
+    Equal coordinates share a dense rank, so the limit already runs before the
+    only shuffle and repeats are resolved after it, on the same partitioning.
+    """
+    puts = cells.filter(F.col("cell_type") == PUT)
+    if n is None:
+        puts = by_version(puts)
+    elif n < 1:
+        raise ValueError(f"versions must be at least 1, got {n}")
+    else:
+        w = Window.partitionBy(*COLUMN_KEY).orderBy(F.col("ts").desc())
+        puts = puts.withColumn("_rank", F.dense_rank().over(w)).filter(F.col("_rank") <= n)
+    return puts.groupBy(*COLUMN_KEY, "ts").agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"))
+
+
 def latest_versions(cells: DataFrame, n: int | None = 1) -> DataFrame:
     """The ``n`` newest puts of each column, markers ignored; equal coordinates count once."""
-    puts = cells.filter(F.col("cell_type") == PUT)
-    puts = by_version(puts).groupBy(*COLUMN_KEY, "ts").agg(F.max_by("value", "seq").alias("value"))
-    return newest_versions(puts, n).select(*VISIBLE_COLUMNS)
+    return newest_puts(cells, n).select(*VISIBLE_COLUMNS)
 
 
 def apply_deletes(cells: DataFrame) -> DataFrame:
@@ -241,10 +274,12 @@ def scan_raw(cells: DataFrame, versions: int | None = 1) -> DataFrame:
     does not count as a version; puts are limited to the ``versions`` newest
     of each column, hidden or not.
     """
-    deduped = dedup_coordinates(cells)
-    markers = deduped.filter(F.col("cell_type") != PUT)
-    puts = newest_versions(deduped.filter(F.col("cell_type") == PUT), versions)
-    return puts.unionByName(markers).select(*TYPED_COLUMNS)
+    return _raw_cells(cells, versions).select(*TYPED_COLUMNS)
+
+
+def _raw_cells(cells: DataFrame, versions: int | None) -> DataFrame:
+    markers = dedup_coordinates(cells.filter(F.col("cell_type") != PUT))
+    return newest_puts(cells, versions).withColumn("cell_type", F.lit(PUT)).unionByName(markers)
 
 
 def default_scan(cells: DataFrame, put_filter: Column | None = None, versions: int | None = 1) -> DataFrame:
@@ -264,10 +299,7 @@ def scan_table(cells: DataFrame, start_row=None, stop_row=None, families=None, s
     scoped = select_families(filter_row_range(cells, start_row, stop_row), families)
     window = time_condition(start_time, end_time)
     if all_cells:
-        deduped = dedup_coordinates(scoped.filter(window))
-        markers = deduped.filter(F.col("cell_type") != PUT)
-        puts = newest_versions(deduped.filter(F.col("cell_type") == PUT), versions)
-        return puts.unionByName(markers).select(*TYPED_COLUMNS, "seq")
+        return _raw_cells(scoped.filter(window), versions).select(*TYPED_COLUMNS, "seq")
     live = live_puts(scoped, put_filter=window, keep_seq=True)
     return newest_versions(live, versions).select(
         "row_key", "family", "qualifier", "ts", F.lit(PUT).alias("cell_type"), "value", "seq"

@@ -26,16 +26,21 @@ FROM dedup GROUP BY family
 """
 
 
+def with_sizes(cells: DataFrame) -> DataFrame:
+    """Cells with the length of each value in its place, so that no value is shuffled for a report on sizes."""
+    return cells.withColumn("value", F.length("value"))
+
+
 def family_statistics(spark: SparkSession, tables: str) -> DataFrame:
     """Per family: puts, markers, distinct rows, distinct put qualifiers and put value bytes."""
-    cells = S.dedup_coordinates(src.source_cells(spark, tables))
+    cells = S.dedup_coordinates(with_sizes(src.source_cells(spark, tables)))
     is_put = F.col("cell_type") == PUT
     return cells.groupBy("family").agg(
         F.count_if(is_put).alias("puts"),
         F.count_if(~is_put).alias("markers"),
         F.count_distinct("row_key").alias("rows"),
         F.count_distinct(F.when(is_put, F.col("qualifier"))).alias("qualifiers"),
-        F.coalesce(F.sum(F.when(is_put, F.length("value"))), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.coalesce(F.sum(F.when(is_put, F.col("value"))), F.lit(0)).cast("bigint").alias("value_bytes"),
     )
 
 
@@ -66,16 +71,18 @@ FROM per_coordinate GROUP BY family
 
 
 def duplicate_cell_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Per family: rows, exact repeated rows, and coordinates written with two or more ``seq``."""
+    """Per family: rows, exact repeated rows, and coordinates written with two or more ``seq``.
+
+    A ``seq`` names one write, so rows of a coordinate that share it are copies and no value needs comparing.
+    """
     cells = src.source_cells(spark, tables)
     per_coordinate = cells.groupBy(*COORDINATE).agg(
         F.count("*").alias("cells"),
-        F.count_distinct("value", "seq").alias("whole_rows"),
         F.count_distinct("seq").alias("writes"),
     )
     return per_coordinate.groupBy("family").agg(
         F.sum("cells").alias("cells"),
-        F.sum(F.col("cells") - F.col("whole_rows")).alias("repeated_rows"),
+        F.sum(F.col("cells") - F.col("writes")).alias("repeated_rows"),
         F.count_if(F.col("writes") >= 2).alias("rewritten"),
     )
 
@@ -211,9 +218,9 @@ FROM per_column GROUP BY row_key
 
 def wide_row_statistics(spark: SparkSession, tables: str) -> DataFrame:
     """Per row: families, columns, live cells, value bytes and the deepest column's versions."""
-    live = S.live_puts(src.source_cells(spark, tables))
+    live = S.live_puts(with_sizes(src.source_cells(spark, tables)))
     per_column = live.groupBy(*COLUMN_KEY).agg(
-        F.count("*").alias("cells"), F.sum(F.length("value")).alias("value_bytes")
+        F.count("*").alias("cells"), F.sum("value").alias("value_bytes")
     )
     return per_column.groupBy("row_key").agg(
         F.count_distinct("family").alias("families"),
@@ -232,8 +239,8 @@ def approx_distinct_rows(spark: SparkSession, tables: str, rsd: float = 0.01) ->
 
 def approx_value_size_quantiles(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:
     """Per family: approximate median, 90th and 99th percentile of visible value sizes."""
-    visible = S.default_scan(src.source_cells(spark, tables))
-    q = F.percentile_approx(F.length("value").cast("bigint"), [0.5, 0.9, 0.99], accuracy)
+    visible = S.default_scan(with_sizes(src.source_cells(spark, tables)))
+    q = F.percentile_approx(F.col("value").cast("bigint"), [0.5, 0.9, 0.99], accuracy)
     return visible.groupBy("family").agg(q.alias("_q")).select(
         "family", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
     )
@@ -301,12 +308,12 @@ FROM flagged GROUP BY family
 def ttl_expiry_report(spark: SparkSession, tables: str, now_ms: int = 1735689600000) -> DataFrame:
     """Per family: live puts, and the puts (and bytes) a compaction at ``now_ms`` would expire by TTL."""
     ttl = _setting(family_settings(spark, tables), 1).cast("bigint")
-    live = S.live_puts(src.source_cells(spark, tables))
+    live = S.live_puts(with_sizes(src.source_cells(spark, tables)))
     expiring = F.coalesce(F.col("ts") < F.lit(now_ms) - ttl * 1000, F.lit(False))
     return live.groupBy("family").agg(
         F.count("*").alias("live_puts"),
         F.count_if(expiring).alias("expiring_puts"),
-        F.coalesce(F.sum(F.when(expiring, F.length("value"))), F.lit(0)).cast("bigint").alias("expiring_bytes"),
+        F.coalesce(F.sum(F.when(expiring, F.col("value"))), F.lit(0)).cast("bigint").alias("expiring_bytes"),
     )
 
 
