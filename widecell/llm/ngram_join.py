@@ -185,10 +185,11 @@ def similar_documents(
 
     near_hub = hits.where("name <> hub").select(F.col("hub").alias("a"), F.col("name").alias("b")).distinct()
     links = _verified(near_hub, sets, percent).checkpoint()
-    rest = _across_components(hits, connected_components(links), sets, percent)
-    links = links.unionByName(_verified(rest, sets, percent))
-
-    labels = connected_components(links).withColumnRenamed("node", "name")
+    found = connected_components(links)
+    rest = _across_components(hits, found, sets, percent)
+    # The components found so far are stars already, so joining them takes few rounds.
+    stars = found.withColumnsRenamed({"node": "a", "component": "b"})
+    labels = connected_components(stars.unionByName(_verified(rest, sets, percent))).withColumnRenamed("node", "name")
     told = members.join(labels, "name", "left").select(
         "id", "n_shingles", F.coalesce("component", "name").alias("component")
     )
