@@ -1,14 +1,16 @@
 """Every operator on documents against a plain Python version of what it should do."""
 
 import hashlib
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import WORD, frame, rows
+from tests.llm.corpus import WORD, frame, rows, sentence
 from widecell.llm import exact_dedup, line_dedup, mixing, packing, repetition, substring_dedup, token_store
 from widecell.llm.queries import tokenizer_file
 
@@ -227,6 +229,31 @@ def test_repeated_passages_go_everywhere(docs, data):
     assert sum(r[3] for r in expected) > 500
 
 
+def test_repeated_passages_with_frequent_minimisers(docs, data, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MOST_WINDOWS", 20)
+    test_repeated_passages_go_everywhere(docs, data)
+
+
+def test_a_passage_in_many_texts_is_spread_over_buckets(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MOST_WINDOWS", 500)
+    rng = random.Random(3)
+    shared = sentence(rng, 34)
+    texts = spark.createDataFrame([(f"{sentence(rng, 20)} {shared} {sentence(rng, 20)}",) for _ in range(400)], "text string")
+    frequent = substring_dedup._frequent_cells(texts, 35, 8)
+    windows = Counter()
+    for bucket, numbers, strings in substring_dedup._packed(texts, 35, 8, frequent).collect():
+        numbers = np.frombuffer(zstandard.decompress(numbers), np.int64)
+        if strings is None:
+            windows[bucket] += len(numbers) // 3
+            continue
+        strings, at = zstandard.decompress(strings), 0
+        for length in numbers[len(numbers) // 2 :].tolist():
+            windows[bucket] += len(strings[at : at + length].split()) - 34
+            at += length
+    assert sum(windows.values()) > 15_000
+    assert max(windows.values()) < 1.5 * sum(windows.values()) / 8
+
+
 def test_later_line_passages_go(docs, data):
     order = sorted({r[:2] for r in data}, key=lambda r: r[0])
     seen, expected = set(), {}

@@ -10,6 +10,11 @@ bucket counts each exactly.
 Copies do not pile up: a task sends a super-k-mer once per slice of its input,
 with its count, and what the buckets find goes back by joining on the
 super-k-mers, which Spark splits where one is frequent.
+
+A passage that many different texts share gives its minimiser many different
+super-k-mers.  Windows are therefore counted first, and where a minimiser has
+too many for one bucket, each of its windows is a super-k-mer of its own and
+goes, as a hash, to the bucket of that hash.
 """
 
 from __future__ import annotations
@@ -28,6 +33,8 @@ from widecell.llm.spans import marked, with_spans
 WINDOW = 35
 GROUP = 4
 SLICE_BYTES = 8 << 20
+MOST_WINDOWS = 1 << 20
+_CELLS_PER_BUCKET = 256
 
 
 def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -39,15 +46,19 @@ def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
 
 
 class SuperKmers:
-    """The super-k-mers of a batch of texts, as ranges of words ``begin`` to ``end`` with their keys."""
+    """The super-k-mers of a batch of texts, as ranges of words ``begin`` to ``end`` with their keys.
+
+    ``frequent`` says of every cell of minimisers whether their windows stay ``single``.
+    """
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, window: int) -> None:
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, window: int, frequent: np.ndarray | None = None) -> None:
         self.words = words.split_words(data, bounds)
         self.hashes = self.words.hashes()
         at = np.flatnonzero(words.windows_inside(self.words, window))
         self.text = np.zeros(0, np.int64)
         self.begin = self.end = self.text
         self.minimiser = self.content = np.zeros(0, np.uint64)
+        self.single = np.zeros(0, dtype=bool)
         if not len(at):
             return
         size = min(GROUP, window)
@@ -55,22 +66,64 @@ class SuperKmers:
         text = self.words.text_of()[at]
         new = np.ones(len(at), dtype=bool)
         new[1:] = (lows[1:] != lows[:-1]) | (text[1:] != text[:-1])
+        single = np.zeros(len(at), dtype=bool)
+        if frequent is not None and frequent.any():
+            single = frequent[lows % np.uint64(len(frequent))]
+            new |= single
         first = np.flatnonzero(new)
+        self.single = single[first]
         self.text, self.minimiser, self.begin = text[first], lows[first], at[first]
         self.end = at[np.append(first[1:], len(at)) - 1] + window
         self.content = words.sequence_hashes(self.hashes, self.begin, self.end)
 
 
-def _pack(window: int, buckets: int):
-    """Map side: per slice and bucket, its distinct super-k-mers as one compressed string, with their counts."""
+def _frequent_cells(texts: DataFrame, window: int, buckets: int) -> np.ndarray:
+    """For every cell of minimisers, whether more than ``MOST_WINDOWS`` windows would travel for it.
+
+    A minimiser never has more windows than its cell, so none that is too frequent is missed.
+    """
+    cells, most = buckets * _CELLS_PER_BUCKET, MOST_WINDOWS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(cells, np.int64)
+        for batch in words.slices(batches, "text", SLICE_BYTES):
+            found = SuperKmers(*words.buffer(batch.column("text")), window)
+            sent = np.unique(found.content, return_index=True)[1]
+            np.add.at(sums, (found.minimiser[sent] % np.uint64(cells)).astype(np.int64), (found.end - found.begin)[sent] - window + 1)
+        sums = sums.reshape(buckets, -1)
+        for bucket in np.flatnonzero(sums.any(axis=1)).tolist():
+            packed = pa.array([zstandard.compress(sums[bucket].tobytes())], pa.binary())
+            yield words.batch(bucket=pa.array([bucket], pa.int32()), sums=packed)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                part = np.frombuffer(zstandard.decompress(row["sums"]), np.int64)
+                sums[row["bucket"]] = sums.get(row["bucket"], 0) + part
+        for bucket, total in sums.items():
+            yield words.batch(cell=bucket * _CELLS_PER_BUCKET + np.flatnonzero(total > most))
+
+    counted = texts.mapInArrow(count, "bucket int, sums binary").repartitionById(buckets, "bucket")
+    frequent = np.zeros(cells, dtype=bool)
+    frequent[[row.cell for row in counted.mapInArrow(add, "cell long").collect()]] = True
+    return frequent
+
+
+def _pack(window: int, buckets: int, frequent: np.ndarray):
+    """Map side: per slice and bucket, its distinct super-k-mers as one compressed string, with their counts.
+
+    Single windows have a row of their own with minimisers, contents and counts, and no string.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(6).compress
         for batch in words.slices(batches, "text", SLICE_BYTES):
             data, bounds = words.buffer(batch.column("text"))
-            found = SuperKmers(data, bounds, window)
-            bucket = (found.minimiser % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((found.content, found.minimiser, bucket))
+            found = SuperKmers(data, bounds, window, frequent)
+            bucket = (np.where(found.single, found.content, found.minimiser) % np.uint64(buckets)).astype(np.int64)
+            part = 2 * bucket + found.single
+            order = np.lexsort((found.content, found.minimiser, part))
             low, content = found.minimiser[order], found.content[order]
             new = np.ones(len(order), dtype=bool)
             new[1:] = (low[1:] != low[:-1]) | (content[1:] != content[:-1])
@@ -79,8 +132,16 @@ def _pack(window: int, buckets: int):
             kept = order[first]
             raw = data.tobytes()
             starts, ends = found.words.starts[found.begin[kept]], found.words.ends[found.end[kept] - 1]
-            cuts = np.flatnonzero(np.diff(bucket[kept], prepend=-1, append=buckets))
+            cuts = np.flatnonzero(np.diff(part[kept], prepend=-1, append=2 * buckets))
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                if found.single[kept[a]]:
+                    numbers = np.stack([low[first[a:b]].view(np.int64), content[first[a:b]].view(np.int64), counts[a:b]])
+                    yield words.batch(
+                        bucket=pa.array([bucket[kept[a]]], pa.int32()),
+                        numbers=pa.array([compress(numbers.tobytes())], pa.binary()),
+                        strings=pa.array([None], pa.binary()),
+                    )
+                    continue
                 strings = [raw[s:e] for s, e in zip(starts[a:b].tolist(), ends[a:b].tolist())]
                 numbers = np.stack([counts[a:b], ends[a:b] - starts[a:b]])
                 yield words.batch(
@@ -92,14 +153,31 @@ def _pack(window: int, buckets: int):
     return pack
 
 
+def _repeated_singles(singles: list[np.ndarray], window: int) -> Iterator[pa.RecordBatch]:
+    """The single windows of a bucket that occur more than once."""
+    low, content, copies = np.concatenate(singles, axis=1)
+    order = np.lexsort((low, content))
+    low, content = low[order], content[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (low[1:] != low[:-1]) | (content[1:] != content[:-1])
+    first = np.flatnonzero(new)
+    repeated = first[np.add.reduceat(copies[order], first) > 1]
+    for a in range(0, len(repeated), 1 << 16):
+        part = repeated[a : a + (1 << 16)]
+        yield words.batch(minimiser=low[part], content=content[part], lo=np.zeros_like(part), hi=np.full_like(part, window))
+
+
 def _count(window: int):
     """Reduce side: sort the windows of a bucket and give out the word ranges that occur more than once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor().decompress
-        keys, counts, windows, owners, total = [], [], [], [], 0
+        keys, counts, windows, owners, singles, total = [], [], [], [], [], 0
         for batch in batches:
             for packed in batch.to_pylist():
+                if packed["strings"] is None:
+                    singles.append(np.frombuffer(decompress(packed["numbers"]), np.int64).reshape(3, -1))
+                    continue
                 copies, lengths = np.frombuffer(decompress(packed["numbers"]), np.int64).reshape(2, -1)
                 bounds = np.concatenate([[0], np.cumsum(lengths)])
                 # All windows of a packed string share their minimiser, so each string is one super-k-mer again.
@@ -110,6 +188,9 @@ def _count(window: int):
                 keys.append(np.stack([found.minimiser, found.content]))
                 counts.append(copies)
                 total += len(copies)
+        if singles:
+            yield from _repeated_singles(singles, window)
+            singles.clear()
         if not total:
             return
         low, content = np.concatenate(keys, axis=1)
@@ -144,12 +225,12 @@ def _count(window: int):
     return count
 
 
-def _occurrences(window: int):
+def _occurrences(window: int, frequent: np.ndarray):
     """Where each super-k-mer lies."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text"):
-            found = SuperKmers(*words.buffer(batch.column("text")), window)
+            found = SuperKmers(*words.buffer(batch.column("text")), window, frequent)
             rows = batch.select(["id", "mark"]).take(pa.array(found.text))
             yield words.batch(
                 minimiser=found.minimiser.view(np.int64),
@@ -187,6 +268,11 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
+def _packed(texts: DataFrame, window: int, buckets: int, frequent: np.ndarray) -> DataFrame:
+    """What travels to the buckets."""
+    return texts.mapInArrow(_pack(window, buckets, frequent), "bucket int, numbers binary, strings binary")
+
+
 def drop_repeated_passages(
     docs: DataFrame, window: int = WINDOW, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -201,13 +287,11 @@ def drop_repeated_passages(
     rows = marked(docs.select(id_column, text_column), id_column, text_column)
     kind = rows.schema["id"].dataType.simpleString()
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = rows.select("text").mapInArrow(
-        _pack(window, buckets), "bucket int, numbers binary, strings binary"
-    )
-    repeated = packed.repartitionById(buckets, "bucket").mapInArrow(
+    frequent = _frequent_cells(rows.select("text"), window, buckets)
+    repeated = _packed(rows.select("text"), window, buckets, frequent).repartitionById(buckets, "bucket").mapInArrow(
         _count(window), "minimiser long, content long, lo long, hi long"
     )
-    places = rows.select("id", "text", "mark").mapInArrow(_occurrences(window), f"minimiser long, content long, id {kind}, mark long, at long")
+    places = rows.select("id", "text", "mark").mapInArrow(_occurrences(window, frequent), f"minimiser long, content long, id {kind}, mark long, at long")
     spans = places.join(repeated, ["minimiser", "content"]).select(
         "id", "mark", (F.col("at") + F.col("lo")).alias("lo"), (F.col("at") + F.col("hi")).alias("hi")
     )
