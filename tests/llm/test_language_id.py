@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import frame, rows
+from tests.llm.corpus import frame, rows, sentence
 from widecell.llm import language_id, words
 from widecell.llm.queries import document_languages
 
@@ -44,6 +44,18 @@ def test_odd_texts(spark):
     assert language_id.identify(docs.limit(0), model).count() == 0
 
 
+def test_a_label_with_next_to_no_text_wins_nothing(spark):
+    rng = random.Random(5)
+    texts = {name: [" ".join(rng.choices(known, k=60)) for _ in range(40)] for name, known in (
+        ("xx", sentence(rng, 300).split()), ("yy", sentence(rng, 300).split()))}
+    learned = [(name, text) for name, some in texts.items() for text in some[:30]]
+    for stray in ("12 34", "ka"):
+        labelled = spark.createDataFrame([*learned, ("aa", stray)], "lang string, text string")
+        held_out = spark.createDataFrame([(n, t) for n, some in texts.items() for t in some[30:]], "doc_id string, text string")
+        found = language_id.identify(held_out, language_id.train(labelled)).collect()
+        assert len(found) == 20 and all(r.lang_pred == r.doc_id for r in found)
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     labels = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")

@@ -5,7 +5,9 @@ parsed against each automaton: the longest piece that occurs in the labelled
 text is one phrase, and the next phrase starts after it.  Text in the same
 language falls into few long phrases.  The number of phrases times the
 logarithm of the labelled text's length estimates the cross-entropy, and the
-language with the least wins.
+language with the least wins.  A letter that the labelled text lacks costs as
+much as a phrase of the longest labelled text, so a language with next to no
+text does not win by its cheap phrases.
 
 Only letters count: they are folded to lower case, and everything between them
 is one separator.  Texts are parsed in stretches of ``STRETCH`` letters, many
@@ -128,6 +130,18 @@ def _letters(codes: np.ndarray, text: str) -> np.ndarray:
     return found[np.append(True, (found[1:] != _SEPARATOR) | (found[:-1] != _SEPARATOR))] if len(found) else found
 
 
+def unseen_letters(model: LanguageModel, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Letters per text that a language's labelled text lacks; each is a phrase of its own."""
+    points = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])[bounds]
+    found = model.codes[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)]
+    counts = np.zeros((len(bounds) - 1, len(model.languages)), np.int64)
+    for i, table in enumerate(model.automata):
+        lacks = table[: model.width] == (len(table) - model.width | _NEW_PHRASE)
+        lacks[: _SEPARATOR + 1] = False
+        counts[:, i] = np.diff(np.concatenate([[0], np.cumsum(lacks[found])])[points])
+    return counts
+
+
 def phrases(model: LanguageModel, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Phrases per text and language, and the letters of each text."""
     points = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])[bounds]
@@ -178,11 +192,15 @@ def identify(
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in words.slices(batches, "text"):
-            counts, letters = phrases(model, *words.buffer(batch.column("text")))
+            data, bounds = words.buffer(batch.column("text"))
+            counts, letters = phrases(model, data, bounds)
             known = (letters > 0) & bool(model.languages)
             best, score = np.full(len(letters), len(names) - 1), np.zeros(len(letters))
             if model.languages:
-                entropy = counts * np.array(model.factors)
+                factors = np.array(model.factors)
+                entropy = counts * factors
+                if factors.min() < factors.max():
+                    entropy += unseen_letters(model, data, bounds) * (factors.max() - factors)
                 best = np.where(known, entropy.argmin(axis=1), best)
                 first, second = np.sort(np.column_stack([entropy, np.full(len(letters), np.inf)]), axis=1)[:, :2].T
                 score[known] = 1 - first[known] / second[known]
