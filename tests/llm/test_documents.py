@@ -165,6 +165,16 @@ def test_fit_budget_matches_exhaustive_search():
         assert abs(got - budget) <= min(abs(s - budget) for s in sums) + max(counts)
 
 
+def test_fit_budget_takes_the_same_share_of_all_lengths():
+    counts = dict.fromkeys(range(50, 550), 1)
+    chosen = [mixing.fit_budget(counts, sum(counts) * 3 // 4, seed) for seed in (0, 1)]
+    for taken in chosen:
+        assert sum(taken) == sum(counts) * 3 // 4
+        for low in range(50, 550, 100):
+            assert 65 <= sum(low <= length < low + 100 for length in taken) <= 85
+    assert len(chosen[0].keys() ^ chosen[1].keys()) > 50
+
+
 def test_token_store_round_trip(spark, docs, data, tmp_path):
     path = str(tmp_path / "store")
     token_store.write_store(docs, path, tokenizer_file())

@@ -3,13 +3,16 @@
 A source's target is a number of words.  Its documents are taken whole as
 often as the target holds all of them; for the rest of the budget, documents
 are counted by exact length and the fitting chooses how many of each length to
-take: first the same share of every length, then, for what that leaves,
+take: first the same share of every length, with parts of documents rounded by
+seeded draws, then, for the last few documents' worth of words,
 bounded-knapsack dynamic programming over the remaining documents.  Which
-documents of a length are taken is a seeded choice, so reruns agree.
+documents of a length are taken is a seeded choice too, so reruns agree.
 """
 
 from __future__ import annotations
 
+import math
+import random
 from collections.abc import Sequence
 
 import pandas as pd
@@ -21,6 +24,7 @@ from widecell.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 KNAPSACK_WORDS = 1 << 16
+KNAPSACK_DOCUMENTS = 8
 RANKED_TOGETHER = 50_000
 
 
@@ -46,27 +50,72 @@ def source_targets(
     return targets
 
 
-def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
+def fit_budget(counts: dict[int, int], budget: int, seed: int = 0) -> dict[int, int]:
     """How many documents of each length to take so that their lengths sum to ``budget`` or as near as they can.
 
-    ``counts`` says how many documents of each length there are.
+    ``counts`` says how many documents of each length there are.  All lengths give about the same share.  The knapsack
+    gets the words of a few average documents, and more only while it misses the budget.
     """
+    counts = {length: counts[length] for length in sorted(counts, reverse=True) if length}
     total = sum(length * n for length, n in counts.items())
     if budget <= 0 or not total:
         return {}
-    taken = {length: n * min(budget, total) // total for length, n in counts.items() if length}
-    left = min(budget, total) - sum(length * n for length, n in taken.items())
-    for length in sorted(taken, reverse=True):
+    budget = min(budget, total)
+    most = min(budget, KNAPSACK_WORDS)
+    spares = [min(most, KNAPSACK_DOCUMENTS * total // sum(counts.values()))]
+    while spares[-1] < most:
+        spares.append(min(most, 2 * spares[-1]))
+    best, least = {}, budget + 1
+    for spare in [*spares, None]:
+        draws = random.Random(seed)
+        # Where documents are too long for the knapsack to combine, the longest ones first may come nearer.
+        share = _longest_first(counts, budget) if spare is None else _even_share(counts, budget - spare, draws)
+        taken = _fill(counts, share, budget, draws)
+        missed = abs(budget - sum(length * n for length, n in taken.items()))
+        if missed < least:
+            best, least = taken, missed
+        if not least:
+            break
+    return {length: n for length, n in best.items() if n}
+
+
+def _even_share(counts: dict[int, int], budget: int, draws: random.Random) -> dict[int, int]:
+    """The same share of every length, longest first, for ``budget`` words at most.
+
+    What rounding adds or leaves out at one length is owed to the next, so neighbouring lengths make up for it.
+    """
+    left, total, owed, taken = budget, sum(length * n for length, n in counts.items()), 0.0, {}
+    for length, n in counts.items():
+        owed += n * left / total
+        taken[length] = max(0, min(n, left // length, math.floor(owed + draws.random())))
+        owed = max(-1.0, min(1.0, owed - taken[length]))
+        left -= length * taken[length]
+        total -= length * n
+    return taken
+
+
+def _longest_first(counts: dict[int, int], budget: int) -> dict[int, int]:
+    """The whole documents in every length's share, then the longest ones until the knapsack can do the rest."""
+    total = sum(length * n for length, n in counts.items())
+    taken = {length: n * budget // total for length, n in counts.items()}
+    left = budget - sum(length * n for length, n in taken.items())
+    for length in taken:
         if left <= KNAPSACK_WORDS:
             break
         more = min(counts[length] - taken[length], (left - KNAPSACK_WORDS // 2) // length)
         taken[length] += more
         left -= length * more
+    return taken
+
+
+def _fill(counts: dict[int, int], taken: dict[int, int], budget: int, draws: random.Random) -> dict[int, int]:
+    """Add documents to ``taken`` until its words are as near to ``budget`` as they can be."""
+    left = budget - sum(length * n for length, n in taken.items())
     # Bounded knapsack: bit s of a row says that the items so far can sum to s; counts go in as powers of two.
     # Taking nothing misses the budget by `left`, so sums up to twice that are worth a look.
     items, rows = [], [1]
     mask = (1 << 2 * left + 1) - 1
-    for length in sorted(taken):
+    for length in draws.sample(list(taken), len(taken)):
         spare, n = min(counts[length] - taken[length], 2 * left // length), 1
         while spare > 0 and not rows[-1] >> left & 1:
             n = min(n, spare)
@@ -81,7 +130,7 @@ def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
         if not before >> reached & 1:
             taken[length] += n
             reached -= length * n
-    return {length: n for length, n in taken.items() if n}
+    return taken
 
 
 def mix_sources(
@@ -121,7 +170,7 @@ def mix_sources(
         words = sum(size * n for size, n in lengths.items())
         target = targets[None if pd.isna(source) else source]
         times = min(most, int(target // words)) if words else 0
-        more = fit_budget(lengths, round(target - times * words)) if times < most else {}
+        more = fit_budget(lengths, round(target - times * words), seed) if times < most else {}
         return group.assign(
             source_size=words, target=target, every=times, more=[more.get(size, 0) for size in group["size"]]
         )
