@@ -36,13 +36,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document, the one with the smallest id, of each group linked by 80 % equal five-word shingles.
 
-    Rows that repeat id and text become one.  Documents without an id cannot be told apart and stay, once per text.
+    Rows are told apart by id and text, so this also holds where an id is missing, which counts as the largest, or
+    shared.  Rows that repeat both become one.
     """
-    groups = ngram_join.similar_documents(docs, shingle=5, percent=80)
-    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count("*").alias("n"))
-    rows = docs.select(F.struct("*").alias("row"))
-    kept = rows.join(stay.hint("shuffle_hash"), F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
-    # Only rows that repeat an id need a second look at their texts.
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64("text").alias("mark"))
+    groups = ngram_join.similar_documents(docs.select(key.alias("key"), "text"), shingle=5, percent=80, id_column="key")
+    stay = groups.where(F.col("key") == F.col("component_id")).groupBy("key").agg(F.count("*").alias("n"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("row_key"))
+    kept = rows.join(stay.hint("shuffle_hash"), F.col("row_key") == F.col("key"))
+    # Only rows that repeat a key need a second look at their texts.
     repeated = kept.where("n > 1").select("row.*").dropDuplicates(["doc_id", "text"])
     return kept.where("n = 1").select("row.*").unionByName(repeated)
 

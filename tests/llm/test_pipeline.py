@@ -1,6 +1,7 @@
 """The corpus pipeline on small made-up documents and on stored ones."""
 
 import os
+import random
 
 import pytest
 
@@ -11,8 +12,6 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ti
 
 
 def made(spark):
-    import random
-
     rng = random.Random(4)
     texts = ["\n".join(sentence(rng, 30) for _ in range(5)) for _ in range(12)]
     texts += [texts[0], texts[1].replace(" ", "  ", 2), "\n".join(texts[2].split("\n")[:4] + [sentence(rng, 60)])]
@@ -41,6 +40,17 @@ def test_stages_keep_clean_documents_once_with_their_columns(spark, tmp_path):
     assert docs.where("length > 0").count() == docs.count() > 0
 
 
+def test_one_near_copy_stays_without_ids_and_with_a_shared_id(spark):
+    rng = random.Random(6)
+    base = [sentence(rng, 80) for _ in range(3)]
+    texts = [(i, f"{text} {end}") for i, text in zip((None, 7, 8), base) for end in ("one", "two", "three")]
+    texts += [(5, f"{base[0]} four"), (7, sentence(rng, 80))]
+    docs = spark.createDataFrame([(i, t, None, None, 0, None, None, None) for i, t in texts], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(i for i, _ in kept) == [5, 7, 7, 8]
+    assert {texts[-2], texts[-1]} <= set(kept)
+
+
 def test_no_documents_and_rows_of_nulls(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     nulls = spark.createDataFrame([(None,) * 8, (None,) * 8], SCHEMA)
