@@ -15,6 +15,7 @@ from widecell.llm import (
     ngram_join,
     packing,
     repetition,
+    sharding,
     substring_dedup,
     token_store,
 )
@@ -80,3 +81,9 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the passages of three lines that occurred before."""
     return line_dedup.drop_repeated_lines(documents(spark, tables)).drop("row")
+
+
+def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents in random order to forty shards, and describe what is read back from them."""
+    stored = sharding.write_shards(documents(spark, tables), new_work_folder(spark, "shards"), shards=40)
+    return sharding.shard_digests(stored)
