@@ -18,6 +18,7 @@ from widecell.llm import (
     sharding,
     substring_dedup,
     token_store,
+    vector_codes,
 )
 from widecell.session import new_work_folder
 
@@ -87,3 +88,8 @@ def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents in random order to forty shards, and describe what is read back from them."""
     stored = sharding.write_shards(documents(spark, tables), new_work_folder(spark, "shards"), shards=40)
     return sharding.shard_digests(stored)
+
+
+def compressed_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding as four bytes, with its error and that of its label."""
+    return vector_codes.code_digests(spark.read.parquet(f"{tables}/embeddings.parquet"))
