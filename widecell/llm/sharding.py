@@ -58,7 +58,8 @@ def shuffled_rows(
         .groupBy("bucket", "block")
         .agg(F.min("number").alias("number"), F.collect_list("one").alias("held"))
     )
-    shuffled = blocks.join(firsts, "bucket").select(
+    # Both sides are dealt by bucket number, so the texts stay where they are.
+    shuffled = blocks.join(firsts.repartitionById(buckets, "bucket").hint("shuffle_hash"), "bucket").select(
         (F.col("first") + F.col("number") - 1).alias("begin"), F.posexplode(F.shuffle("held", seed)).alias("at", "one")
     )
     rows_in_all = max(1, total["rows"])
