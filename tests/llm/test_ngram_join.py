@@ -100,3 +100,31 @@ def test_components_of_a_long_path_a_star_and_loops(spark):
 
 def test_no_documents(spark):
     assert ngram_join.similar_documents(frame(spark, [])).count() == 0
+
+
+def test_links_grow_with_a_group_of_edited_copies_not_with_its_square(spark, monkeypatch):
+    """Made-up copies of one text, each edited in one to four of 300 words."""
+    rng = random.Random(1)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+    texts = []
+    for _ in range(600):
+        edited = list(base)
+        for _ in range(rng.randint(1, 4)):
+            edited[rng.randrange(300)] = f"e{rng.randrange(10**9)}"
+        texts.append(" ".join(edited))
+    given = []
+
+    def counted(step):
+        def run(*args):
+            found = step(*args).checkpoint()
+            given.append(found.count())
+            return found
+
+        return run
+
+    for step in ("_linked_to_hub", "_linked_across"):
+        monkeypatch.setattr(ngram_join, step, counted(getattr(ngram_join, step)))
+    for n in (300, 600):
+        docs = spark.createDataFrame(list(enumerate(texts[:n])), "doc_id long, text string")
+        assert ngram_join.similar_documents(docs).select("component_id").distinct().count() == 1
+    assert sum(given[2:]) <= 2.2 * sum(given[:2])

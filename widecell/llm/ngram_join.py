@@ -22,6 +22,7 @@ with equal sets count as one set throughout.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ from widecell.llm.spans import marked
 from widecell.session import checkpoint_root
 
 BLOCK = 2048
+BLOCK_ELEMENTS = 4_000_000
 _ELEMENT_BITS = 52
 _STORED_BYTES = 6
 # Of a part key, the receiving partition and this many bytes travel; keys that are equal by chance cost a comparison.
@@ -131,8 +133,8 @@ def part_keys(sets: ShingleSets, chosen: np.ndarray, bands: SizeBands) -> tuple[
 
 
 def parity_sketch(elements: np.ndarray) -> bytes:
-    """One parity bit per two elements' worth of room or more, a power of two of bits and 64 at least."""
-    bits = max(64, 1 << int(2 * len(elements)).bit_length())
+    """One parity bit per element or more, a power of two of bits and 64 at least."""
+    bits = max(64, 1 << len(elements).bit_length())
     flipped = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flipped.astype(np.uint8), bitorder="little").tobytes()
 
@@ -183,13 +185,11 @@ def similar_documents(
     hits = _bucket_hits(rows.select("text"), shingle, percent).checkpoint()
     sets = _sets_of(rows, members, hits, shingle).checkpoint()
 
-    near_hub = hits.where("name <> hub").select(F.col("hub").alias("a"), F.col("name").alias("b")).distinct()
-    links = _verified(near_hub, sets, percent).checkpoint()
-    found = connected_components(links)
-    rest = _across_components(hits, found, sets, percent)
+    found = connected_components(_linked_to_hub(hits.where("name <> hub").select("hub", "name").distinct(), sets, percent))
     # The components found so far are stars already, so joining them takes few rounds.
     stars = found.withColumnsRenamed({"node": "a", "component": "b"})
-    labels = connected_components(stars.unionByName(_verified(rest, sets, percent))).withColumnRenamed("node", "name")
+    joined = stars.unionByName(_linked_across(hits, found, sets, percent))
+    labels = connected_components(joined).withColumnRenamed("node", "name")
     told = members.join(labels, "name", "left").select(
         "id", "n_shingles", F.coalesce("component", "name").alias("component")
     )
@@ -275,61 +275,105 @@ def _sets_of(rows: DataFrame, members: DataFrame, hits: DataFrame, shingle: int)
     texts = rows.join(chosen.hint("shuffle_hash"), same, "left_semi").select("text")
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows that repeat an id and its text meet in one task, which gives their set once.
+        told: set[int] = set()
         for batch in words.slices(batches, "text"):
             sets = ShingleSets(batch.column("text"), shingle)
-            stored = shortened(sets.elements >> np.uint64(_ELEMENT_BITS - 8 * _STORED_BYTES), _STORED_BYTES)
-            cuts = list(zip(sets.first[:-1].tolist(), sets.first[1:].tolist()))
+            stored = sets.elements >> np.uint64(_ELEMENT_BITS - 8 * _STORED_BYTES)
+            short, names = shortened(stored, _STORED_BYTES), sets.names.tolist()
+            new = [t for t in {name: t for t, name in enumerate(names)}.values() if names[t] not in told]
+            told.update(names)
+            cuts = [(sets.first[t], sets.first[t + 1]) for t in new]
             yield words.batch(
-                name=sets.names,
-                n=sets.sizes,
-                elements=pa.array([stored[a:b].tobytes() for a, b in cuts], pa.binary()),
-                sketch=pa.array([parity_sketch(sets.elements[a:b]) for a, b in cuts], pa.binary()),
+                name=sets.names[new],
+                n=sets.sizes[new],
+                elements=pa.array([short[a:b].tobytes() for a, b in cuts], pa.binary()),
+                sketch=pa.array([parity_sketch(stored[a:b]) for a, b in cuts], pa.binary()),
             )
 
     return texts.mapInArrow(spell, "name long, n long, elements binary, sketch binary")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar enough, by counting their common elements."""
-    kept = sets.select("name", "n", "elements")
-    with_b = pairs.join(kept.withColumnsRenamed({"name": "b", "n": "n_b", "elements": "elements_b"}), "b")
-    with_both = with_b.join(kept.withColumnsRenamed({"name": "a", "n": "n_a", "elements": "elements_a"}), "a")
+def _linked_to_hub(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of a hub and another set that are similar enough.
+
+    Sketches rule out most pairs.  What is left is compared hub by hub: a task holds the elements of one hub at a
+    time, and a hub with many sets is dealt to several tasks.
+    """
+    sketches = sets.select("name", "n", "sketch")
+    hubs = sketches.select(F.col("name").alias("hub"), F.col("n").alias("hub_n"), F.col("sketch").alias("hub_sketch"))
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, hub_n = (batch.column(c).to_numpy() for c in ("n", "hub_n"))
+            both = zip(batch.column("sketch").to_pylist(), batch.column("hub_sketch").to_pylist())
+            apart = np.fromiter((distance(*pair) for pair in both), np.int64, batch.num_rows)
+            chosen = np.flatnonzero(apart <= most_apart(n, hub_n, percent))
+            yield batch.select(["hub", "name"]).take(pa.array(chosen))
+
+    kept = pairs.join(sketches, "name").join(hubs, "hub").mapInArrow(near, "hub long, name long").checkpoint()
+    groups = kept.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    rows = kept.join(groups, "hub").select("hub", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int").alias("block"), "name")
+    rows = rows.unionByName(groups.select("hub", every_block).withColumn("name", F.col("hub")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-                tagged = np.concatenate([_tagged(batch.column("elements_a"), n_a), _tagged(batch.column("elements_b"), n_b)])
-                tagged.sort()
-                twice = tagged[1:][tagged[1:] == tagged[:-1]] >> np.uint64(8 * _STORED_BYTES)
-                common = np.bincount(twice.astype(np.int64), minlength=batch.num_rows)
-                linked = np.flatnonzero(100 * common >= percent * (n_a + n_b - common))
-                yield batch.select(["a", "b"]).take(pa.array(linked))
+        held = np.zeros(0, np.uint64)
+        for batch in batches:
+            linked = []
+            for at, (hub, name) in enumerate(zip(batch.column("hub").to_pylist(), batch.column("name").to_pylist())):
+                elements = widened(batch.column("elements")[at].as_py(), _STORED_BYTES)
+                if name == hub:
+                    held = elements
+                elif similar(held, elements, percent):
+                    linked.append(at)
+            yield batch.select(["hub", "name"]).rename_columns(["a", "b"]).take(pa.array(linked, pa.int64()))
+
+    spelled = rows.join(sets.select("name", "elements"), "name").select("hub", "block", "name", "elements")
+    hub_first = ["hub", "block", F.col("name") != F.col("hub")]
+    return spelled.repartition("hub", "block").sortWithinPartitions(*hub_first).mapInArrow(compare, "a long, b long")
+
+
+def distance(one: bytes, other: bytes) -> int:
+    """In how many bits two sketches differ, at the length of the shorter one."""
+    length = min(len(one), len(other))
+    a, b = (fold(np.frombuffer(s, np.uint8), length).view(np.uint64) for s in (one, other))
+    return int(np.bitwise_count(a ^ b).sum())
 
-    return with_both.select("a", "b", "n_a", "n_b", "elements_a", "elements_b").mapInArrow(compare, "a long, b long")
 
+def most_apart(n: np.ndarray, other: np.ndarray | int, percent: int) -> np.ndarray:
+    """The most elements in which similar sets of these sizes can differ."""
+    return (100 - percent) * np.minimum(n, other) // percent
 
-def _tagged(column: pa.Array, sizes: np.ndarray) -> np.ndarray:
-    """Stored elements of all rows in one array, with the row number in the bits above them."""
-    row = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
-    return widened(b"".join(column.to_pylist()), _STORED_BYTES) | row << np.uint64(8 * _STORED_BYTES)
 
+def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sets of sorted elements are similar enough."""
+    if len(one) > len(other):
+        one, other = other, one
+    at = np.searchsorted(other, one)
+    at[at == len(other)] = 0
+    common = int((other[at] == one).sum())
+    return 100 * common >= percent * (len(one) + len(other) - common)
 
-def _across_components(hits: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a bucket and whose sketches are near enough: ``(a, b)``.
 
-    Pairs with the hub are known already, so buckets of two sets are done.  Large buckets are cut into blocks, and
-    every two blocks meet in one group, so a group holds about two blocks at most.
+def _linked_across(hits: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join the components left by the hubs.
+
+    Pairs with the hub are known already, so buckets of two sets are done, and so are those of one component.  In the
+    others, sketches tell which sets have a near partner in another component, first in every bucket, then in the
+    first bucket that the two share.  There, and only for these sets, the elements are sent and compared, and a link is
+    given only where it joins two components of the bucket.  So no step gives more rows than the buckets have sets.
+
+    Large buckets are cut into blocks, and every two blocks meet in one group, so a group holds about two at most.
     """
-    labelled = hits.join(components.withColumnRenamed("node", "name"), "name", "left").select(
-        "key", "name", F.coalesce("component", "name").alias("component")
-    )
+    labels = sets.select("name", "n").join(components.withColumnRenamed("node", "name"), "name", "left")
+    labelled = hits.join(labels, "name").select("key", "name", "n", F.coalesce("component", "name").alias("component"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_ELEMENTS)).cast("int")
     mixed = (
         labelled.groupBy("key")
-        .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("n > 2 AND low <> high")
-        .select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+        .agg(F.count("*").alias("sets"), F.min("component").alias("low"), F.max("component").alias("high"), blocks.alias("blocks"))
+        .where("sets > 2 AND low <> high")
+        .select("key", "blocks")
     )
     block = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -338,39 +382,91 @@ def _across_components(hits: DataFrame, components: DataFrame, sets: DataFrame,
         .select("key", "name", "component", block.alias("block"), other.alias("other"))
         .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "name", "component")
     )
-    sketched = spread.join(sets.select("name", "n", "sketch").dropDuplicates(["name"]), "name")
-
-    columns = ("name", "component", "n", "block", "sketch")
+    group, told = ["key", "i", "j"], ["name", "component", "block"]
+    kinds = "key long, i int, j int, name long, component long, block int"
+
+    def open_sets(columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for which, rows in _groups(batches, group, [*told, *columns]):
+            name, component, block, n, sketches, *rest = rows
+            met = [set(b) for b in rest[0]] if rest else []
+            has_partner = np.zeros(len(name), dtype=bool)
+            for at, partners in _near_partners(component, block, which[1] != which[2], n, sketches, percent):
+                if met:
+                    partners = [p for p in partners.tolist() if min(met[at] & met[p]) == which[0]]
+                if len(partners):
+                    has_partner[at] = True
+                    has_partner[partners] = True
+            chosen = np.flatnonzero(has_partner)
+            if len(chosen):
+                key, i, j = (np.full(len(chosen), v, t) for v, t in zip(which, (np.int64, np.int32, np.int32)))
+                yield words.batch(
+                    key=key, i=i, j=j, name=name[chosen], component=component[chosen], block=block[chosen].astype(np.int32)
+                )
 
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        current = None
-        for batch in batches:
-            groups = zip(*(batch.column(c).to_pylist() for c in ("key", "i", "j")))
-            for group, row in zip(groups, zip(*(batch.column(c).to_pylist() for c in columns))):
-                if group != current:
-                    yield from _near_pairs(held, current, percent)
-                    held, current = [], group
-                held.append(row)
-        yield from _near_pairs(held, current, percent)
-
-    grouped = sketched.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-    return grouped.mapInArrow(near, "a long, b long").distinct()
-
-
-def _near_pairs(rows: list[tuple], group: tuple | None, percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of one group in different components, and in different blocks if two meet, within the distance bound."""
-    if len(rows) < 2:
-        return
-    name, component, n, block, sketches = zip(*rows)
-    name, component, n, block = (np.array(c) for c in (name, component, n, block))
+    def joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for which, rows in _groups(batches, group, [*told, "n", "sketch", "elements"]):
+            name, component, block, n, sketches, stored = rows
+            elements = [widened(e, _STORED_BYTES) for e in stored]
+            links = []
+            for at, partners in _near_partners(component, block, which[1] != which[2], n, sketches, percent):
+                for partner in partners.tolist():
+                    if component[at] != component[partner] and similar(elements[at], elements[partner], percent):
+                        links.append((name[at], name[partner]))
+                        component[component == component[partner]] = component[at]
+            if links:
+                a, b = np.array(links).T
+                yield words.batch(a=a, b=b)
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*group).sortWithinPartitions(*group)
+
+    sketches = sets.select("name", "n", "sketch")
+    found = gathered(spread.join(sketches, "name")).mapInArrow(partial(open_sets, ["n", "sketch"]), kinds).checkpoint()
+    # A set lies in as many buckets as its sketch has parts at most.
+    buckets = found.groupBy("name").agg(F.collect_set("key").alias("buckets"))
+    again = gathered(found.join(buckets, "name").join(sketches, "name"))
+    first = again.mapInArrow(partial(open_sets, ["n", "sketch", "buckets"]), kinds)
+    return gathered(first.join(sets, "name")).mapInArrow(joining_links, "a long, b long")
+
+
+def _groups(batches: Iterator[pa.RecordBatch], keys: list[str], columns: list[str]) -> Iterator[tuple[tuple, list]]:
+    """The rows of each run of equal keys as one array or list per column; numbers become arrays."""
+    current: tuple | None = None
+    held: list[pa.RecordBatch] = []
+
+    def told() -> tuple[tuple, list]:
+        whole = pa.Table.from_batches(held)
+        found = (whole.column(c) for c in columns)
+        return current, [c.to_numpy().copy() if pa.types.is_integer(c.type) else c.to_pylist() for c in found]
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        places = [batch.column(k).to_numpy() for k in keys]
+        new = np.flatnonzero(np.any([p[1:] != p[:-1] for p in places], axis=0)) + 1
+        for begin, end in zip([0, *new.tolist()], [*new.tolist(), batch.num_rows]):
+            one = tuple(int(p[begin]) for p in places)
+            if held and one != current:
+                yield told()
+                held = []
+            current = one
+            held.append(batch.slice(begin, end - begin))
+    if held:
+        yield told()
+
+
+def _near_partners(
+    component: np.ndarray, block: np.ndarray, two_blocks: bool, n: np.ndarray, sketches: list[bytes], percent: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For each set of a group, the later ones in other components, and in the other block if two meet, whose
+    sketches are near enough.  Components may be joined in between."""
     length = min(map(len, sketches))
     sketch = np.stack([fold(np.frombuffer(s, np.uint8), length) for s in sketches]).view(np.uint64)
-    apart = block if group[1] != group[2] else np.arange(len(rows))
-    for at in range(len(rows) - 1):
+    apart = block if two_blocks else np.arange(len(n))
+    for at in range(len(n) - 1):
         others = at + 1 + np.flatnonzero((component[at + 1 :] != component[at]) & (apart[at + 1 :] != apart[at]))
         if len(others):
-            distance = np.bitwise_count(sketch[others] ^ sketch[at]).sum(axis=1, dtype=np.int64)
-            near = others[distance <= (100 - percent) * np.minimum(n[others], n[at]) // percent]
+            differ = np.bitwise_count(sketch[others] ^ sketch[at]).sum(axis=1, dtype=np.int64)
+            near = others[differ <= most_apart(n[others], n[at], percent)]
             if len(near):
-                yield words.batch(a=np.minimum(name[near], name[at]), b=np.maximum(name[near], name[at]))
+                yield at, near
