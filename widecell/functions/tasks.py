@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -135,4 +136,75 @@ def local_cumsum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+# Edit numbers of puts that the table held before all edits, and of spans that nothing ends.
+BEFORE_EDITS, NEVER = -(1 << 63), (1 << 63) - 1
+
+
+class NewestLive:
+    """The newest live put of one column while edits go by, from its spans in the order they begin.
+
+    Only puts that can still become the newest are held: those that outlive every newer one.
+    """
+
+    def __init__(self, column: tuple) -> None:
+        self.column = column
+        self.held: list[tuple[int, int, bytes]] = []  # (ts, until, value), newest first
+        self.shown: tuple[int, bytes] | None = None
+
+    def _change(self, edit_id: int) -> Iterator[tuple]:
+        old, new = self.shown, (self.held[0][0], self.held[0][2]) if self.held else None
+        self.shown = new
+        if old != new and edit_id != BEFORE_EDITS:
+            change = "insert" if old is None else "delete" if new is None else "update"
+            yield edit_id, *self.column, change, *(old or (None, None)), *(new or (None, None))
+
+    def ends_before(self, edit_id: int) -> Iterator[tuple]:
+        """Changes by spans that end before ``edit_id``; those that end with it are dropped without a word."""
+        while self.held and self.held[0][1] <= edit_id:
+            ended = self.held[0][1]
+            while self.held and self.held[0][1] <= ended:
+                self.held.pop(0)
+            if ended < edit_id:
+                yield from self._change(ended)
+
+    def begins(self, edit_id: int, until: int, ts: int, value: bytes) -> Iterator[tuple]:
+        """Changes up to and with the edit that makes a put live."""
+        yield from self.ends_before(edit_id)
+        at = bisect_left(self.held, -ts, key=lambda put: -put[0])
+        if at == 0 or self.held[at - 1][1] < until:
+            end = at
+            while end < len(self.held) and self.held[end][1] <= until:
+                end += 1
+            self.held[at:end] = [(ts, until, value)]
+        yield from self._change(edit_id)
+
+
+def follow_newest_live(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The changes of every column, from spans sorted by column and ``since``."""
+    schema = pa.schema(
+        [("edit_id", pa.int64()), ("row_key", pa.binary()), ("family", pa.string()), ("qualifier", pa.binary()),
+         ("change", pa.string()), ("old_ts", pa.int64()), ("old_value", pa.binary()), ("new_ts", pa.int64()), ("new_value", pa.binary())]
+    )
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+    state: NewestLive | None = None
+    found: list[tuple] = []
+    for batch in batches:
+        for row in zip(*(batch.column(c).to_pylist() for c in ("row_key", "family", "qualifier", "since", "until", "ts", "value"))):
+            if state is None or state.column != row[:3]:
+                if state is not None:
+                    found.extend(state.ends_before(NEVER))
+                state = NewestLive(row[:3])
+            found.extend(state.begins(*row[3:]))
+            if len(found) >= 1000:
+                yield as_batch(found)
+                found = []
+    if state is not None:
+        found.extend(state.ends_before(NEVER))
+    if found:
+        yield as_batch(found)
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
