@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from widecell.functions.ranges import cut_points, range_index, sub_ranges
 from widecell.operators import ranges as R
-from widecell.plans import copy, regions
+from widecell.plans import copy, regions, restart
 
 
 @pytest.mark.parametrize(
@@ -136,7 +136,7 @@ def test_running_salt_copy_matches_zlib(spark, sf):
 
 
 def test_region_split_copy_tags_each_cell_with_its_range(spark, sf):
-    df = copy.copy_table_region_split(spark, sf)
+    df = restart.copy_table_region_split(spark, sf)
     rows = df.collect()
     assert all(_inside(bytes(r.row_key), bytes(r.range_start), bytes(r.range_end)) for r in rows)
     assert len(rows) == copy.count_copied_rows(spark, sf).first().cells_copied

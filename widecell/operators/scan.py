@@ -300,7 +300,13 @@ def scan_table(cells: DataFrame, start_row=None, stop_row=None, families=None, s
     window = time_condition(start_time, end_time)
     if all_cells:
         return _raw_cells(scoped.filter(window), versions).select(*TYPED_COLUMNS, "seq")
-    live = live_puts(scoped, put_filter=window, keep_seq=True)
-    return newest_versions(live, versions).select(
+    return scan_live(live_puts(scoped, put_filter=window, keep_seq=True), versions=versions)
+
+
+def scan_live(live: DataFrame, start_row=None, stop_row=None, families=None, start_time=None, end_time=None,
+              versions: int | None = 1) -> DataFrame:
+    """What :func:`scan_table` returns, from live puts with their ``seq``, whose deletes are resolved already."""
+    scoped = filter_time_range(select_families(filter_row_range(live, start_row, stop_row), families), start_time, end_time)
+    return newest_versions(scoped, versions).select(
         "row_key", "family", "qualifier", "ts", F.lit(PUT).alias("cell_type"), "value", "seq"
     )

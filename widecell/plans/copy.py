@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from widecell.functions.keys import salted_key, strip_prefix, uint_be_bytes
@@ -43,13 +43,27 @@ class CopyResult:
     cells_copied: int
 
 
-def plan_copy(cells: DataFrame, spec: CopySpec, ranges: list[R.Region | R.SubRange] | None = None) -> DataFrame:
+def resolve_deletes(cells: DataFrame) -> DataFrame:
+    """The live puts of a table, written once by key, for several copies of it to read.
+
+    Deletes come before time windows and version limits, so they are the same for every copy that is not raw.
+    """
+    live = S.live_puts(cells, keep_seq=True)
+    folder = new_work_folder(cells.sparkSession, "live")
+    sink.write_table(live, folder)
+    return cells.sparkSession.read.schema(live.schema).parquet(folder)
+
+
+def plan_copy(
+    cells: DataFrame, spec: CopySpec, ranges: list[R.Region | R.SubRange] | None = None, live: DataFrame | None = None
+) -> DataFrame:
     """The cells a copy writes: destination ``row_key`` and family, qualifier, ts, cell_type, value.
 
     ``cells`` are valid source cells.  ``ranges`` (source key ranges, by
     default those of ``spec.boundaries``, cut ``spec.region_split`` more times)
-    are needed for the running salt, which restarts in every range.  Also
-    keeps ``source_key``, the key before salting.
+    are needed for the running salt, which restarts in every range.  A copy
+    that is not raw reads ``live``, the result of :func:`resolve_deletes`, if
+    given.  Also keeps ``source_key``, the key before salting.
     """
     if ranges is None and spec.boundaries is not None:
         bounds = sorted({bytes(b) for b in spec.boundaries if b})
@@ -58,16 +72,11 @@ def plan_copy(cells: DataFrame, spec: CopySpec, ranges: list[R.Region | R.SubRan
     if ranges is not None and spec.region_split:
         # The row range bounds the regions before they are cut, so the cuts divide only what is copied.
         ranges = R.split_regions(R.clip_ranges(ranges, spec.start_row, spec.stop_row), spec.region_split)
-    scanned = S.scan_table(
-        cells,
-        spec.start_row,
-        spec.stop_row,
-        spec.source_families,
-        spec.start_time,
-        spec.end_time,
-        spec.versions,
-        spec.all_cells,
-    )
+    scope = (spec.start_row, spec.stop_row, spec.source_families, spec.start_time, spec.end_time, spec.versions)
+    if live is not None and not spec.all_cells:
+        scanned = S.scan_live(live, *scope)
+    else:
+        scanned = S.scan_table(cells, *scope, spec.all_cells)
     mapping = spec.rename_map
     targets = [d for _, d in spec.families or ()]
     if len(set(targets)) < len(targets):
@@ -113,8 +122,8 @@ def check_families(spec: CopySpec, families: DataFrame, source_table: str, targe
         raise UnknownFamily(f"unknown families: {', '.join(missing)}")
 
 
-def count_copied(cells: DataFrame) -> DataFrame:
-    """One row: ``rows_copied`` (distinct keys) and ``cells_copied``."""
+def count_copied(cells: DataFrame | GroupedData) -> DataFrame:
+    """``rows_copied`` (distinct keys) and ``cells_copied``, as one row or one per group."""
     return cells.agg(F.count_distinct("row_key").alias("rows_copied"), F.count("*").alias("cells_copied"))
 
 
@@ -126,12 +135,13 @@ def run_copy(
     source_table: str = "activity",
     target_table: str = "activity_new",
     ranges: list[R.Region | R.SubRange] | None = None,
+    live: DataFrame | None = None,
 ) -> CopyResult:
     """Check families, write the copy into the new folder ``target`` and count what was written."""
     spark = cells.sparkSession
     if families is not None:
         check_families(spec, families, source_table, target_table)
-    planned = plan_copy(cells, spec, ranges).select(*WRITTEN_COLUMNS)
+    planned = plan_copy(cells, spec, ranges, live).select(*WRITTEN_COLUMNS)
     sink.write_table(planned, target)
     counts = count_copied(spark.read.parquet(target)).collect()[0]
     return CopyResult(target, int(counts.rows_copied), int(counts.cells_copied))
@@ -264,21 +274,3 @@ def copy_table_running_salt(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(result.target).select(
         "row_key", strip_prefix(F.col("row_key"), 4).alias("source_key"), "family", "qualifier", "ts", "value"
     )
-
-
-def copy_table_region_split(spark: SparkSession, tables: str, n: int = 2) -> DataFrame:
-    """The standard copy with every source region cut into ``n + 1`` key ranges, one folder each."""
-    from widecell.plans.regions import range_table
-
-    subs = R.split_regions(R.collect_regions(src.open_regions(spark, tables, "activity")), n)
-    check_families(STANDARD_SPEC, _families(spark, tables), "activity", "activity_new")
-    planned = plan_copy(src.source_cells(spark, tables), STANDARD_SPEC).select(*WRITTEN_COLUMNS)
-    target = new_work_folder(spark, "copy-split")
-    sink.write_by_ranges(planned, target, R.starts_of(subs))
-    bounds = range_table(spark, subs).select(
-        "range_id", F.col("start_key").alias("range_start"), F.col("end_key").alias("range_end")
-    )
-    return sink.read_by_ranges(spark, target, planned.schema).join(F.broadcast(bounds), "range_id").select(
-        "row_key", "family", "qualifier", "ts", "value", "range_start", "range_end"
-    )
-

@@ -1,12 +1,12 @@
 """A copy that can be stopped and restarted without losing or repeating cells.
 
-The source key ranges (regions) are the units of work.  A unit's cells are
-written to a folder of their own, moved into place once Spark has
-committed them, and then recorded by a small marker file.  The destination
-is exactly the set of folders named by markers: a folder from a stopped
-attempt has no marker, so a restart neither reads it nor counts it, and
-writes that unit again into a fresh folder.  The row count is reported
-once, after the last unit is committed.
+The source key ranges (regions) are the units of work.  The units of one wave
+are written together, each to a folder of its own, counted there, and then
+recorded by a small marker file each.  The destination is exactly the set of
+folders named by markers: a folder from a stopped attempt has no marker, so a
+restart neither reads it nor counts it, and writes that unit again into a fresh
+folder.  Rows are counted per unit; a row lies in one unit, so the report adds
+them up once the last unit is committed.
 """
 
 from __future__ import annotations
@@ -16,12 +16,27 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from widecell.model import CopySpec
+from widecell.functions.ranges import range_index
+from widecell.model import CELL_SCHEMA, CopySpec
 from widecell.operators import ranges as R
-from widecell.plans.copy import WRITTEN_COLUMNS, CopyResult, check_families, count_copied, plan_copy
+from widecell.plans.copy import (
+    STANDARD_SPEC,
+    WRITTEN_COLUMNS,
+    CopyResult,
+    check_families,
+    count_copied,
+    plan_copy,
+)
+from widecell.plans.regions import range_table
+from widecell.session import new_work_folder
+from widecell.operators.scan import filter_row_range
 from widecell.sources import sink
-from widecell.functions.ranges import range_index
+from widecell.sources import tables as src
+
+
+WRITTEN_SCHEMA = T.StructType([*(CELL_SCHEMA[c] for c in WRITTEN_COLUMNS), T.StructField("source_key", T.BinaryType())])
 
 
 class ResumableCopy:
@@ -36,21 +51,21 @@ class ResumableCopy:
         self.units = units
         self.fs = sink.FileSystem(spark, self.target)
 
-    def committed(self) -> dict[int, str]:
-        """Unit number to the data folder recorded for it."""
+    def committed(self) -> dict[int, dict]:
+        """Unit number to what its marker records: ``folder`` (null without cells), ``rows_copied``, ``cells_copied``."""
         out = {}
         for name in self.fs.list(f"{self.target}/{self.COMMITTED}"):
-            if name.startswith("unit-") and not name.endswith(".tmp"):
-                text = self.fs.read_text(f"{self.target}/{self.COMMITTED}/{name}")
-                if text:
-                    out[int(name[len("unit-"):])] = json.loads(text)["folder"]
+            text = self.fs.read_text(f"{self.target}/{self.COMMITTED}/{name}")
+            if text:
+                out[int(name[len("unit-"):].partition(".")[0])] = json.loads(text)
         return out
 
     def read(self) -> DataFrame:
-        folders = [f"{self.target}/{f}" for _, f in sorted(self.committed().items())]
-        if not folders:
-            return self.spark.createDataFrame([], "row_key binary, family string, qualifier binary, ts bigint, cell_type string, value binary")
-        return self.spark.read.parquet(*folders)
+        """The cells of all committed units, with the number of their ``unit``."""
+        reader, none = self.spark.read.schema(WRITTEN_SCHEMA), self.spark.createDataFrame([], WRITTEN_SCHEMA)
+        folders = [f"{self.target}/{m['folder']}" for _, m in sorted(self.committed().items()) if m["folder"]]
+        cells = reader.parquet(*folders) if folders else none
+        return cells.withColumn("unit", range_index(F.col("source_key"), R.starts_of(self.units)))
 
     def report(self) -> CopyResult | None:
         text = self.fs.read_text(f"{self.target}/{self.REPORT}")
@@ -73,37 +88,34 @@ class ResumableCopy:
             todo = todo[:max_units]
         for at in range(0, len(todo), units_at_once):
             self._copy_units(cells, spec, todo[at : at + units_at_once])
-        if len(self.committed()) < len(self.units):
+        units = self.committed()
+        if len(units) < len(self.units):
             return None
-        result = self.report()
-        if result is None:
-            counts = count_copied(self.read()).collect()[0]
-            result = CopyResult(self.target, int(counts.rows_copied), int(counts.cells_copied))
-            self.fs.write_text(
-                f"{self.target}/{self.REPORT}",
-                json.dumps({"rows_copied": result.rows_copied, "cells_copied": result.cells_copied}),
-            )
-        return result
+        if self.report() is None:
+            counts = {c: sum(m[c] for m in units.values()) for c in ("rows_copied", "cells_copied")}
+            self.fs.write_text(f"{self.target}/{self.REPORT}", json.dumps(counts))
+        return self.report()
 
     def _copy_units(self, cells: DataFrame, spec: CopySpec, todo: list[int]) -> None:
         starts = R.starts_of(self.units)
         unit = range_index(F.col("row_key"), starts)
-        chosen = cells.filter(unit.isin(*todo))
-        planned = plan_copy(chosen, spec)
-        planned = planned.select(*WRITTEN_COLUMNS, range_index(F.col("source_key"), starts).alias("_unit"))
-        attempt = uuid.uuid4().hex[:12]
-        staged = f"{self.target}/_attempt-{attempt}"
-        clustered = sink.cluster_by_cell(planned)
-        clustered.write.mode("errorifexists").partitionBy("_unit").parquet(staged)
-        present = {int(n.split("=", 1)[1]) for n in self.fs.list(staged) if n.startswith("_unit=")}
+        # The bounds of the wave reach the scan; the units between them may be done already.
+        within = filter_row_range(cells, self.units[todo[0]].start, self.units[todo[-1]].end)
+        planned = plan_copy(within.filter(unit.isin(*todo)), spec)
+        planned = planned.withColumn("_unit", range_index(F.col("source_key"), starts))
+        attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+        staged = f"{self.target}/{attempt}"
+        sink.cluster_by_cell(planned).write.mode("errorifexists").partitionBy("_unit").parquet(staged)
+        written = self.spark.read.schema(T.StructType([*WRITTEN_SCHEMA, T.StructField("_unit", T.IntegerType())])).parquet(staged)
+        counts = {r["_unit"]: r for r in count_copied(written.groupBy("_unit")).collect()}
         for i in todo:
-            folder = f"unit-{i:06d}-{attempt}"
-            if i in present:
-                self.fs.rename(f"{staged}/_unit={i}", f"{self.target}/{folder}")
-            else:
-                self.fs.mkdirs(f"{self.target}/{folder}")
-            self.fs.write_text(f"{self.target}/{self.COMMITTED}/unit-{i}", json.dumps({"folder": folder}))
-        self.fs.delete(staged)
+            found = counts.get(i)
+            marker = {
+                "folder": f"{attempt}/_unit={i}" if found else None,
+                "rows_copied": found.rows_copied if found else 0,
+                "cells_copied": found.cells_copied if found else 0,
+            }
+            self.fs.write_text(f"{self.target}/{self.COMMITTED}/unit-{i}", json.dumps(marker))
 
 
 def resumable_copy(
@@ -119,3 +131,18 @@ def resumable_copy(
         check_families(spec, families, "activity", "activity_new")
     return ResumableCopy(cells.sparkSession, target, units).run(cells, spec, max_units)
 
+
+
+def copy_table_region_split(spark: SparkSession, tables: str, n: int = 2) -> DataFrame:
+    """The standard copy with every source region cut into ``n + 1`` key ranges, each committed and counted by itself."""
+    units = R.split_regions(R.collect_regions(src.open_regions(spark, tables, "activity")), n)
+    families = src.read_families(spark, src.table_path(tables, "table_families"))
+    check_families(STANDARD_SPEC, families, "activity", "activity_new")
+    job = ResumableCopy(spark, new_work_folder(spark, "copy-split"), units)
+    job.run(src.source_cells(spark, tables), STANDARD_SPEC, units_at_once=len(units))
+    bounds = range_table(spark, units).select(
+        F.col("range_id").alias("unit"), F.col("start_key").alias("range_start"), F.col("end_key").alias("range_end")
+    )
+    return job.read().join(bounds, "unit").select(
+        "row_key", "family", "qualifier", "ts", "value", "range_start", "range_end"
+    )

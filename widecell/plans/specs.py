@@ -12,7 +12,7 @@ from widecell.functions.keys import key_lit
 from widecell.functions.ranges import range_index
 from widecell.model import SALT_MODES, WHITE_SPACE, CopySpec
 from widecell.operators import ranges as R
-from widecell.plans.copy import plan_copy, run_copy
+from widecell.plans.copy import plan_copy, resolve_deletes, run_copy
 from widecell.session import new_work_folder
 from widecell.sources import tables as src
 
@@ -139,12 +139,13 @@ def copy_specs_batch(spark: SparkSession, tables: str, parallel: int = 4) -> Dat
     families = src.read_families(spark, src.table_path(tables, "table_families"))
     checked = specs.join(validate_specs(specs, families).filter("valid").select("spec_id"), "spec_id")
     cells = src.source_cells(spark, tables)
+    live = resolve_deletes(cells)
     regions = R.collect_regions(src.open_regions(spark, tables, "activity"))
 
     def run(row) -> tuple[int, int, int]:
         spec = spec_of(row)
         target = new_work_folder(spark, f"spec-{row.spec_id}")
-        done = run_copy(cells, spec, target, families, row.source_table, row.target_table, regions)
+        done = run_copy(cells, spec, target, families, row.source_table, row.target_table, regions, live)
         return row.spec_id, done.rows_copied, done.cells_copied
 
     # Requests are independent jobs; a few run at once so small ones fill idle executors.
@@ -173,7 +174,9 @@ def region_of(key: Column, regions: list[R.Region]) -> Column:
     return F.when(found & ((F.octet_length(end) == 0) | (key < end)), F.element_at(names, position))
 
 
-def estimate_copy(cells: DataFrame, spec: CopySpec, source_ranges: list[R.Region], target_regions: list[R.Region]) -> DataFrame:
+def estimate_copy(
+    cells: DataFrame, spec: CopySpec, source_regions: list[R.Region], target_regions: list[R.Region], live: DataFrame | None = None
+) -> DataFrame:
     """Per destination region: the rows, cells and value bytes one copy would write.
 
     The copy is planned exactly as it would run (same scan, deletes,
@@ -181,8 +184,7 @@ def estimate_copy(cells: DataFrame, spec: CopySpec, source_ranges: list[R.Region
     writing.  A key maps to one region, so rows per region add up to the
     copy's rows.
     """
-    ranges = R.split_regions(source_ranges, spec.region_split) if spec.region_split else source_ranges
-    planned = plan_copy(cells, spec, ranges)
+    planned = plan_copy(cells, spec, source_regions, live)
     return (
         planned.select("row_key", "value", region_of(F.col("row_key"), target_regions).alias("region_name"))
         .groupBy("region_name")
@@ -211,12 +213,13 @@ def copy_plan_estimate(spark: SparkSession, tables: str, parallel: int = 4) -> D
     families = src.read_families(spark, src.table_path(tables, "table_families"))
     checked = specs.join(validate_specs(specs, families).filter("valid").select("spec_id"), "spec_id")
     cells = src.source_cells(spark, tables)
+    live = resolve_deletes(cells)
     requests = checked.orderBy("spec_id").collect()
     tables_used = sorted({r.source_table for r in requests} | {r.target_table for r in requests})
     regions = {t: R.collect_regions(src.open_regions(spark, tables, t)) for t in tables_used}
 
     def run(row) -> list[tuple]:
-        per_region = estimate_copy(cells, spec_of(row), regions[row.source_table], regions[row.target_table]).collect()
+        per_region = estimate_copy(cells, spec_of(row), regions[row.source_table], regions[row.target_table], live).collect()
         total = sum(r.cells for r in per_region)
         return [(row.spec_id, r.region_name, r.rows, r.cells, r.value_bytes, r.cells / total) for r in per_region]
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from widecell.functions.ranges import range_index
 from widecell.model import CopySpec
 from widecell.operators import ranges as R
-from widecell.plans.copy import plan_copy
+from widecell.plans.copy import plan_copy, resolve_deletes
 from widecell.plans.specs import spec_of, validate_specs
 from widecell.sources import tables as src
 
@@ -34,12 +34,12 @@ def work_units(spec: CopySpec, regions: list[R.Region]) -> list[R.SubRange]:
     return R.split_regions(R.clip_ranges(regions, spec.start_row, spec.stop_row), spec.region_split or 0)
 
 
-def unit_loads(cells: DataFrame, spec: CopySpec, units: list[R.SubRange]) -> DataFrame:
+def unit_loads(cells: DataFrame, spec: CopySpec, units: list[R.SubRange], live: DataFrame | None = None) -> DataFrame:
     """``unit``, ``rows_copied`` and ``cells_copied`` of the units that copy anything.
 
     A salt changes keys but no count, so the copy is planned without one.
     """
-    planned = plan_copy(cells, replace(spec, salt_bytes=None, region_split=None))
+    planned = plan_copy(cells, replace(spec, salt_bytes=None, region_split=None), live=live)
     before_first = 1 if units[0].start else 0
     unit = range_index(F.col("source_key"), R.starts_of(units)) - before_first
     return planned.groupBy(unit.alias("unit")).agg(
@@ -56,6 +56,7 @@ def copy_request_work_units(spark: SparkSession, tables: str, parallel: int = 4)
     families = src.read_families(spark, src.table_path(tables, "table_families"))
     checked = specs.join(validate_specs(specs, families).filter("valid").select("spec_id"), "spec_id")
     cells = src.source_cells(spark, tables)
+    live = resolve_deletes(cells)
     open_regions = src.open_regions(spark, tables, "activity")
     regions = R.collect_regions(open_regions)
     servers = {r.region_name: r.server for r in open_regions.select("region_name", "server").collect()}
@@ -65,7 +66,7 @@ def copy_request_work_units(spark: SparkSession, tables: str, parallel: int = 4)
         units = work_units(spec, regions)
         if not units:
             return []
-        loads = {r.unit: (r.rows_copied, r.cells_copied) for r in unit_loads(cells, spec, units).collect()}
+        loads = {r.unit: (r.rows_copied, r.cells_copied) for r in unit_loads(cells, spec, units, live).collect()}
         return [
             (row.spec_id, i, bytearray(u.start), bytearray(u.end), servers[u.region_name], *loads.get(i, (0, 0)))
             for i, u in enumerate(units)

@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,18 +54,18 @@ class FileSystem:
         return [s.getPath().getName() for s in self._fs.listStatus(self._Path(path))]
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a new small file atomically: to a hidden name, then renamed into place.
+        """Write a new small file; of two writers that claim one name, one gets ``FileExistsError``.
 
-        Never replaces an existing file; the rename fails instead.
+        The claim is the creation itself, so readers may find the file still empty, or left so by a crash.
         """
-        tmp = f"{path}.{uuid.uuid4().hex[:8]}.tmp"
-        out = self._fs.create(self._Path(tmp), False)
+        try:
+            out = self._fs.create(self._Path(path), False)
+        except Py4JJavaError as error:
+            if self.exists(path):
+                raise FileExistsError(path) from error
+            raise
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        if self.exists(path):
-            self.delete(tmp)
-            raise FileExistsError(path)
-        self.rename(tmp, path)
 
     def read_text(self, path: str) -> str | None:
         if not self.exists(path):
@@ -157,9 +158,10 @@ class VersionedTable:
 
     Each change writes a complete new version folder, then adds a small
     numbered pointer file naming it; the highest-numbered pointer is the
-    current version.  Pointers are only ever added, each with an atomic
-    rename, so readers never see a half-written version, a failed writer
-    leaves the old one current, and two writers cannot claim one number.
+    current version.  Pointers are only ever added, after their data, and no
+    data is moved, so readers never see a half-written version and a failed
+    writer leaves the old one current.  Of two writers that claim one number,
+    one fails with ``FileExistsError``.
     """
 
     POINTERS = "_versions"
@@ -173,16 +175,20 @@ class VersionedTable:
         names = self.fs.list(f"{self.root}/{self.POINTERS}")
         return sorted(int(n) for n in names if n.isdigit())
 
-    def _point(self, version: str, batch_id: int | None = None) -> None:
-        numbers = self._numbers()
-        nxt = (numbers[-1] + 1) if numbers else 1
+    def _next_number(self) -> int:
+        return max(self._numbers(), default=0) + 1
+
+    def _point(self, version: str, batch_id: int | None = None, number: int | None = None) -> None:
+        nxt = self._next_number() if number is None else number
         pointer = json.dumps({"version": version, "batch_id": batch_id})
         self.fs.write_text(f"{self.root}/{self.POINTERS}/{nxt:012d}", pointer)
 
     def _pointer(self) -> dict:
-        numbers = self._numbers()
-        text = self.fs.read_text(f"{self.root}/{self.POINTERS}/{numbers[-1]:012d}") if numbers else None
-        return json.loads(text) if text else {}
+        for number in reversed(self._numbers()):
+            text = self.fs.read_text(f"{self.root}/{self.POINTERS}/{number:012d}")
+            if text:
+                return json.loads(text)
+        return {}
 
     def current(self) -> str | None:
         return self._pointer().get("version")
@@ -214,11 +220,10 @@ class VersionedTable:
         pointer file, so a batch replayed after a restart can be recognised.
         Tables with a ``row_key`` are written key-clustered.
         """
-        previous = self.current()
-        number = int(previous.split("-")[1]) + 1 if previous and previous.startswith("v-") else 1
+        # Claimed once the data is there: a writer that read an older version than the current one fails.
+        number = self._next_number()
         version = f"v-{number:08d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.root}/{version}"
         out = cluster_by_cell(cells) if "row_key" in cells.columns else cells
-        publish(self.spark, lambda path: out.write.mode("errorifexists").parquet(path), target)
-        self._point(version, batch_id)
+        out.write.mode("errorifexists").parquet(f"{self.root}/{version}")
+        self._point(version, batch_id, number)
         return version
