@@ -186,3 +186,13 @@ def test_running_crc_carries_a_range_across_partitions(spark):
         state = zlib.crc32(bytes(key), state)
         want[(rid, bytes(key))] = state
     assert got == want
+
+
+def test_any_number_of_ranges_can_be_looked_up(spark):
+    """Made-up catalog of 200,000 ranges, twenty times more than a plan holds inline."""
+    ranges = [R.Region(f"r{i}", i.to_bytes(3, "big") if i else b"", b"") for i in range(200_000)]
+    keys = [b"\x00", b"\x00\x00\x01", b"\x00\x00\x01\x05", b"\x01", b"\x02\xff", b"\xff\xff\xff\xff"]
+    cells = spark.createDataFrame([(bytearray(k),) for k in keys for _ in range(2)], "row_key binary")
+    found = sorted((bytes(r.row_key), r.range_id) for r in R.tag_ranges(cells, ranges).collect())
+    starts = R.starts_of(ranges)
+    assert found == sorted((k, sum(s <= k for s in starts)) for k in keys for _ in range(2))

@@ -49,9 +49,9 @@ def test_of_two_writers_of_one_version_one_fails(spark, tmp_path, monkeypatch):
     first, second = (sink.VersionedTable(spark, str(tmp_path / "table")) for _ in range(2))
     first.commit(cells_df(spark, [(1, "r", "d", "q", 1, "Put", "old")]))
     # The second writer looks for the next number before the first one takes it.
-    taken = second._next_number()
+    taken = second.next_number()
     first.commit(cells_df(spark, [(1, "r", "d", "q", 1, "Put", "new")]))
-    monkeypatch.setattr(second, "_next_number", lambda: taken)
+    monkeypatch.setattr(second, "next_number", lambda: taken)
     with pytest.raises(FileExistsError):
         second.commit(cells_df(spark, [(1, "r", "d", "q", 1, "Put", "lost")]))
     assert [bytes(r.value) for r in second.read().collect()] == [b"new"]

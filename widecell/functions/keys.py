@@ -84,6 +84,26 @@ def has_prefix(key: Column, prefix: str | bytes) -> Column:
     return cond & (F.substring(key, 1, len(raw)) == key_lit(raw))
 
 
+def salted_key_range(key: Column, start: str | bytes | None, stop: str | bytes | None, n: int = 1) -> Column:
+    """True for salted keys whose original key lies in ``[start, stop)``; absent bounds are open.
+
+    With one byte of salt this is one key range under each of its 256 values, so Parquet skips all else.  Wider salts
+    have too many values for that: the salt is stripped from every key instead.
+    """
+    check_salt_width(n)
+    low, high = to_key(start) or b"", to_key(stop)
+    if n > 1:
+        original = strip_prefix(key, n)
+        return (original >= key_lit(low)) & (F.lit(True) if high is None else original < key_lit(high))
+    parts = []
+    for salt in (bytes([b]) for b in range(256)):
+        end = salt + high if high is not None else prefix_upper_bound(salt)
+        parts.append((key >= key_lit(salt + low)) & (F.lit(True) if end is None else key < key_lit(end)))
+    while len(parts) > 1:  # a balanced tree of alternatives
+        parts = [parts[i] | parts[i + 1] for i in range(0, len(parts), 2)]
+    return parts[0]
+
+
 def cell_crc32() -> Column:
     """CRC-32 of a visible cell's bytes, as an unsigned 32-bit bigint.
 

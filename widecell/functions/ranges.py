@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from widecell.functions.keys import key_lit
 
-# Region catalogs beyond this many boundaries should be joined, not inlined.
-MAX_INLINE_BOUNDARIES = 100_000
+# With more boundaries than this, keys are matched by a sort instead of a search inside the plan.
+MAX_INLINE_BOUNDARIES = 10_000
 
 
 def cut_points(start: bytes | None, end: bytes | None, n: int) -> list[bytes]:

@@ -12,8 +12,10 @@ import sys
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark import cloudpickle
@@ -207,4 +209,16 @@ def follow_newest_live(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield as_batch(found)
 
 
+def assign_lanes(units: pd.DataFrame, lanes: int) -> pd.DataFrame:
+    """Deal units to lanes, the largest first and each to the lane with the fewest cells so far; ties take the first."""
+    ordered = units.sort_values(["cells_copied", "unit"], ascending=[False, True], ignore_index=True)
+    free = [(0, lane, 0) for lane in range(1, lanes + 1)]  # cells, lane, units
+    placed = []
+    for cells in ordered["cells_copied"]:
+        busy, lane, before = heappop(free)
+        placed.append((lane, before, busy))
+        heappush(free, (busy + cells, lane, before + 1))
+    return ordered.assign(**dict(zip(("lane", "wave", "starts_after"), map(list, zip(*placed)))))
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

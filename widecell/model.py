@@ -60,6 +60,16 @@ REGION_SCHEMA = T.StructType(
     ]
 )
 
+EDIT_ARRIVAL_SCHEMA = T.StructType(
+    [
+        T.StructField("edit_id", T.LongType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("write_time", T.TimestampType()),
+        T.StructField("family", T.StringType()),
+        T.StructField("cell_type", T.StringType()),
+    ]
+)
+
 FAMILY_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),

@@ -1,8 +1,8 @@
 """Key-range partitioning: tag cells by region, cut regions, balance ranges.
 
-Region catalogs are metadata with one row per region, so they are
-collected (after a size check) and inlined into the per-cell lookup.  The
-cells themselves never leave the executors.
+Region catalogs are metadata with one row per region, so they are collected,
+and inlined into the per-cell lookup unless they are very long.  The cells
+themselves never leave the executors.
 """
 
 from __future__ import annotations
@@ -34,16 +34,9 @@ class SubRange(NamedTuple):
 
 
 def collect_regions(regions: DataFrame) -> list[Region]:
-    """The regions of a catalog DataFrame, sorted by start key.
-
-    Raises when the catalog is too large to inline, which would call for a
-    range join instead.
-    """
-    limited = regions.select("region_name", "start_key", "end_key").limit(MAX_INLINE_BOUNDARIES + 1).collect()
-    if len(limited) > MAX_INLINE_BOUNDARIES:
-        raise ValueError(f"more than {MAX_INLINE_BOUNDARIES} regions; too many to inline")
-    out = [Region(r.region_name, bytes(r.start_key or b""), bytes(r.end_key or b"")) for r in limited]
-    return sorted(out, key=lambda r: r.start)
+    """The regions of a catalog DataFrame, sorted by start key; a catalog is metadata with one row per region."""
+    rows = regions.select("region_name", "start_key", "end_key").collect()
+    return sorted((Region(r.region_name, bytes(r.start_key or b""), bytes(r.end_key or b"")) for r in rows), key=lambda r: r.start)
 
 
 def starts_of(ranges: Sequence[Region | SubRange]) -> list[bytes]:
@@ -56,9 +49,26 @@ def tag_ranges(cells: DataFrame, ranges: Sequence[Region | SubRange], column: st
     """Add ``range_id``: the number of non-empty range starts ``<= key``.
 
     For a tiling whose first range starts unbounded, this is the index of
-    the range holding the key.
+    the range holding the key.  Up to ``MAX_INLINE_BOUNDARIES`` starts are
+    searched inside the plan; more are counted along the sorted keys.
+    """
+    starts = starts_of(ranges)
+    if len(starts) <= MAX_INLINE_BOUNDARIES:
+        return cells.withColumn(id_column, range_index(F.col(column), starts))
+    bounds = cells.sparkSession.createDataFrame([(bytearray(s),) for s in starts], "row_key binary")
+    ids = boundaries_upto(cells.select(F.col(column).alias("row_key")), bounds)
+    return cells.join(ids.select(F.col("row_key").alias(column), F.col("n").cast("int").alias(id_column)), column)
+
+
+def boundaries_upto(keys: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Every distinct ``row_key`` of ``keys`` with ``n``, the number of ``boundaries`` that are not greater.
+
+    Both are sorted together and the boundaries are summed up along the order, so either may be of any size.
     """
-    return cells.withColumn(id_column, range_index(F.col(column), starts_of(ranges)))
+    both = keys.select("row_key", F.lit(0).alias("b")).unionByName(boundaries.select("row_key", F.lit(1).alias("b")))
+    counted = both.groupBy("row_key").agg(F.sum("b").alias("cells"))
+    upto = cumulative_counts(counted).select("row_key", F.col("cum").alias("n"))
+    return upto.join(keys.select("row_key").distinct(), "row_key", "left_semi")
 
 
 def name_of_range(ranges: Sequence[Region | SubRange], id_column: str = "range_id") -> F.Column:

@@ -22,7 +22,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from widecell.functions.keys import key_lit
+from widecell.functions.keys import key_lit, salted_key_range, strip_prefix
 from widecell.model import (
     COLUMN_KEY,
     COORDINATE,
@@ -37,6 +37,7 @@ from widecell.model import (
 
 # Delete resolution splits a (row_key, family) group into buckets of about this many cells.
 BUCKET_CELLS = 2_000_000
+MOST_HOT_GROUPS = 100_000
 
 
 def filter_row_range(cells: DataFrame, start: str | bytes | None = None, stop: str | bytes | None = None) -> DataFrame:
@@ -102,14 +103,15 @@ def dedup_coordinates(cells: DataFrame) -> DataFrame:
 def hot_groups(cells: DataFrame, bucket_cells: int = BUCKET_CELLS) -> DataFrame:
     """The ``(row_key, family)`` groups too big for one task, with the buckets to split each into.
 
-    A group is hot when it holds more than ``bucket_cells`` cells.  There are at most as many
-    of them as the table has multiples of ``bucket_cells`` cells, half a million for 10^12
-    cells, so the list is safe to broadcast.  Counting is a partial aggregation, so a hot
-    group is summed inside each task.
+    A group is hot when it holds more than ``bucket_cells`` cells and more than its share of all cells if
+    ``MOST_HOT_GROUPS`` groups held them equally.  So there are never more than that many, and the list is safe to
+    broadcast at any size of the table.  Counting is a partial aggregation, so a hot group is summed inside each task.
     """
     counts = cells.groupBy("row_key", "family").agg(F.count("*").alias("_n"))
+    share = cells.agg(F.count("*")).scalar() / MOST_HOT_GROUPS
     buckets = F.ceil(F.col("_n") / F.lit(bucket_cells)).cast("int")
-    return counts.filter(F.col("_n") > bucket_cells).select("row_key", "family", buckets.alias("_buckets"))
+    hot = (F.col("_n") > bucket_cells) & (F.col("_n") > share)
+    return counts.filter(hot).select("row_key", "family", buckets.alias("_buckets"))
 
 
 def _with_buckets(df: DataFrame, hot: DataFrame) -> DataFrame:
@@ -310,3 +312,14 @@ def scan_live(live: DataFrame, start_row=None, stop_row=None, families=None, sta
     return newest_versions(scoped, versions).select(
         "row_key", "family", "qualifier", "ts", F.lit(PUT).alias("cell_type"), "value", "seq"
     )
+
+
+def scan_salted(cells: DataFrame, n: int, start: str | bytes | None = None, stop: str | bytes | None = None) -> DataFrame:
+    """The default scan of a range of original keys, from a table whose keys carry an ``n``-byte salt of their own.
+
+    Returns the visible columns with the original ``row_key``, and ``stored_key``, the key in the table.
+    """
+    found = default_scan(cells.filter(salted_key_range(F.col("row_key"), start, stop, n)))
+    return found.withColumnRenamed("row_key", "stored_key").select(
+        strip_prefix(F.col("stored_key"), n).alias("row_key"), "stored_key", *VISIBLE_COLUMNS[1:]
+    )

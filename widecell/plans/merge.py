@@ -12,9 +12,10 @@ from widecell.operators import ranges as R
 from widecell.operators import scan as S
 from widecell.plans.copy import STANDARD_FAMILIES, STANDARD_SPEC, plan_copy
 from widecell.plans.sql import COPIED, DEDUP, LIVE, NEWEST, SCAN_CTES, VALID_SOURCE, crc32_sql
-from widecell.session import new_work_folder
+from widecell.session import checkpoint_root, new_work_folder
 from widecell.sources import sink
 from widecell.sources import tables as src
+from widecell.sources.range_table import RangeTable
 
 MERGED_COLUMNS = ["row_key", "family", "qualifier", "ts", "cell_type", "value"]
 
@@ -82,6 +83,42 @@ def copy_incremental_window(spark: SparkSession, tables: str, start: int = WINDO
     return table.read().select(*MERGED_COLUMNS)
 
 
+LAST_MONTH = CopySpec(
+    families=STANDARD_FAMILIES, start_row="com.", stop_row="org.", start_time=1733011200000, end_time=WINDOW_END
+)
+
+MERGE_WINDOW_BY_REGION_SQL = "WITH " + ",".join([VALID_SOURCE, DEDUP, LIVE, DEST_DEDUP]) + """,
+incoming AS (
+  SELECT row_key, CASE WHEN family = 'tx' THEN 'orders' ELSE family END AS family, qualifier, ts, value
+  FROM live WHERE family IN ('d', 'tx', 'ui', 'err') AND ts >= 1733011200000 AND ts < 1735689600000
+    AND row_key >= 'com.'::BLOB AND row_key < 'org.'::BLOB
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC) = 1),
+merged AS (""" + _merged_sql("incoming") + """),
+placed AS (
+  SELECT m.*, r.region_name, c.row_key IS NOT NULL AND d.value IS DISTINCT FROM c.value AS changed
+  FROM merged m JOIN table_regions r ON r.table_name = 'activity' AND r.state = 'OPEN' AND m.row_key >= r.start_key
+   AND (octet_length(r.end_key) = 0 OR m.row_key < r.end_key)
+  LEFT JOIN incoming c ON m.cell_type = 'Put' AND c.row_key = m.row_key AND c.family = m.family
+   AND c.qualifier = m.qualifier AND c.ts = m.ts
+  LEFT JOIN dest_dedup d ON d.cell_type = 'Put' AND d.row_key = m.row_key AND d.family = m.family
+   AND d.qualifier = m.qualifier AND d.ts = m.ts)
+SELECT * EXCLUDE (changed), bool_or(changed) OVER (PARTITION BY region_name) AS rewritten FROM placed
+"""
+
+
+def merge_window_by_region(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge the last month of some rows into a destination stored by region; unchanged regions keep their files."""
+    checkpoint_root(spark)
+    regions = R.collect_regions(src.open_regions(spark, tables, "activity"))
+    table = RangeTable(spark, new_work_folder(spark, "by-region"), R.starts_of(regions))
+    table.replace(S.dedup_coordinates(src.dest_cells(spark, tables)))
+    incoming = plan_copy(src.source_cells(spark, tables), LAST_MONTH).withColumn("seq", F.lit(None).cast("bigint"))
+    rewritten = table.merge(incoming)
+    return table.read().select(
+        *MERGED_COLUMNS, R.name_of_range(regions).alias("region_name"), F.col("range_id").isin(rewritten).alias("rewritten")
+    )
+
+
 COMPACT_CELLS_SQL = "WITH " + ",".join([VALID_SOURCE, DEDUP, LIVE]) + """,
 fam AS (SELECT family, max_versions, ttl_seconds FROM table_families WHERE table_name = 'activity'),
 kept AS (

@@ -175,11 +175,13 @@ class VersionedTable:
         names = self.fs.list(f"{self.root}/{self.POINTERS}")
         return sorted(int(n) for n in names if n.isdigit())
 
-    def _next_number(self) -> int:
+    def next_number(self) -> int:
+        """The number that the next version would take."""
         return max(self._numbers(), default=0) + 1
 
-    def _point(self, version: str, batch_id: int | None = None, number: int | None = None) -> None:
-        nxt = self._next_number() if number is None else number
+    def point(self, version: str, batch_id: int | None = None, number: int | None = None) -> None:
+        """Make ``version`` the current one, under ``number`` if a change has chosen it before it read the table."""
+        nxt = self.next_number() if number is None else number
         pointer = json.dumps({"version": version, "batch_id": batch_id})
         self.fs.write_text(f"{self.root}/{self.POINTERS}/{nxt:012d}", pointer)
 
@@ -206,7 +208,7 @@ class VersionedTable:
         """Make existing data at ``location`` the first version, without copying it."""
         if self.current() is not None:
             raise FileExistsError(f"{self.root} already has a version")
-        self._point(location)
+        self.point(location)
 
     def last_batch(self) -> int:
         """The streaming batch id recorded with the current version, or -1."""
@@ -221,9 +223,9 @@ class VersionedTable:
         Tables with a ``row_key`` are written key-clustered.
         """
         # Claimed once the data is there: a writer that read an older version than the current one fails.
-        number = self._next_number()
+        number = self.next_number()
         version = f"v-{number:08d}-{uuid.uuid4().hex[:8]}"
         out = cluster_by_cell(cells) if "row_key" in cells.columns else cells
         out.write.mode("errorifexists").parquet(f"{self.root}/{version}")
-        self._point(version, batch_id, number)
+        self.point(version, batch_id, number)
         return version

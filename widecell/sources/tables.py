@@ -15,6 +15,7 @@ from widecell.model import (
     CELL_SCHEMA,
     CELL_TYPES,
     COPY_SPEC_SCHEMA,
+    EDIT_ARRIVAL_SCHEMA,
     EDIT_LOG_SCHEMA,
     FAMILY_SCHEMA,
     MAX_TS,
@@ -70,6 +71,10 @@ def read_edit_log(spark: SparkSession, path: str) -> DataFrame:
     return read_with_schema(spark, path, EDIT_LOG_SCHEMA, "edit log")
 
 
+def read_edit_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    return read_with_schema(spark, path, EDIT_ARRIVAL_SCHEMA, "edit arrivals")
+
+
 def read_regions(spark: SparkSession, path: str) -> DataFrame:
     return read_with_schema(spark, path, REGION_SCHEMA, "region catalog")
 
