@@ -305,3 +305,17 @@ def test_empty_table_and_null_ids(spark, operator):
 def test_empty_token_store(spark, tmp_path):
     token_store.write_store(frame(spark, []), str(tmp_path / "store"), tokenizer_file())
     assert token_store.read_store(spark, str(tmp_path / "store")).count() == 0
+
+
+def test_pasted_passages_fail_although_few_windows_repeat(spark):
+    """Made-up texts of new words: one repeats a passage of 40 words, one a refrain of 13 words, one nothing."""
+    rng = random.Random(8)
+
+    def told(n):
+        return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+    passage, refrain = told(40), told(13)
+    texts = [told(300) + passage + told(200) + passage, refrain + told(60) + refrain + told(60), told(400)]
+    report = repetition.repetition_report(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    judged = {r.doc_id: (r.base_failed, r.kept) for r in repetition.judge(report).collect()}
+    assert judged == {0: (False, False), 1: (False, True), 2: (False, True)}

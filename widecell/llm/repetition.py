@@ -151,12 +151,13 @@ def judge(
     least_words: int = 50,
     most_repeat_words: float = 0.5,
     most_covered: float = 0.3,
-    most_repeat: int = 200,
+    most_repeat: int = 30,
 ) -> DataFrame:
     """Add ``base_failed`` (too few words, or too many in repeated three-word windows) and ``kept``.
 
     ``kept`` is false if ``base_failed``, or if repeated passages cover more than ``most_covered`` of the words, or
-    if one of them is longer than ``most_repeat`` words.
+    if one of them is longer than ``most_repeat`` words.  Refrains and boilerplate measured in ordinary texts reach 13
+    words and rarely cover a third of a text; longer repeats are pasted passages.
     """
     n = F.col("n_words")
     failed = (n < least_words) | (F.col("n_repeat_words") > most_repeat_words * n)
