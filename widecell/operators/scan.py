@@ -108,7 +108,7 @@ def hot_groups(cells: DataFrame, bucket_cells: int = BUCKET_CELLS) -> DataFrame:
     broadcast at any size of the table.  Counting is a partial aggregation, so a hot group is summed inside each task.
     """
     counts = cells.groupBy("row_key", "family").agg(F.count("*").alias("_n"))
-    share = cells.agg(F.count("*")).scalar() / MOST_HOT_GROUPS
+    share = counts.agg(F.sum("_n")).scalar() / MOST_HOT_GROUPS
     buckets = F.ceil(F.col("_n") / F.lit(bucket_cells)).cast("int")
     hot = (F.col("_n") > bucket_cells) & (F.col("_n") > share)
     return counts.filter(hot).select("row_key", "family", buckets.alias("_buckets"))
