@@ -11,6 +11,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.cells import cells_df, value_shuffles
+from widecell.functions import tasks
 from widecell.functions.ranges import cut_points, range_index, sub_ranges
 from widecell.operators import ranges as R
 from widecell.plans import copy, regions, restart
@@ -196,3 +198,21 @@ def test_any_number_of_ranges_can_be_looked_up(spark):
     found = sorted((bytes(r.row_key), r.range_id) for r in R.tag_ranges(cells, ranges).collect())
     starts = R.starts_of(ranges)
     assert found == sorted((k, sum(s <= k for s in starts)) for k in keys for _ in range(2))
+
+
+def test_cells_of_a_range_travel_packed_and_arrive_unchanged(spark):
+    value = "a value that many cells share, " * 3
+    made = [(i, f"k{i % 700:04d}", "d", f"q{i % 3}", i, "Put", "" if i % 11 == 0 else value) for i in range(5000)]
+    cells = cells_df(spark, made)
+    ranges = [R.Region("a", b"", b"k0100"), R.Region("b", b"k0100", b"k0101"), R.Region("c", b"k0101", b"")]
+    found = R.partition_by_range(cells, ranges)
+    tagged = R.tag_ranges(cells, ranges)
+    assert found.schema == tagged.schema
+    assert Counter(map(str, found.collect())) == Counter(map(str, tagged.collect()))
+    places = found.select(F.spark_partition_id().alias("p"), "range_id").distinct().collect()
+    assert len(places) == 3 and len({r.p for r in places}) == 3
+
+    batches = tagged.toArrow().to_batches()
+    packed = list(tasks.pack_by_id("range_id", iter(batches)))
+    assert sum(b.nbytes for b in packed) < sum(b.nbytes for b in batches) / 4
+    assert value_shuffles(found) == 0

@@ -17,13 +17,48 @@ from heapq import heappop, heappush
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark import cloudpickle
 
+PACKED_SCHEMA = "id INT, rows BINARY"
+# Rows are gathered up to about this size before they are packed.
+PACK_BYTES = 32_000_000
 RUNNING_CRC_SCHEMA = "range_id INT, row_key BINARY, crc BIGINT"
 SEGMENT_SCHEMA = "part INT, position INT, range_id INT, crc BIGINT, length BIGINT"
 
 
+def pack_by_id(id_column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each id as Parquet columns, in few large values; :func:`unpack` restores them."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= PACK_BYTES:
+            yield _packed(id_column, held)
+            held, size = [], 0
+    if held:
+        yield _packed(id_column, held)
+
+
+def _packed(id_column: str, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.Table.from_batches(batches).sort_by(id_column).combine_chunks()
+    ids, starts = np.unique(rows[id_column].to_numpy(), return_index=True)
+    packed = []
+    for start, end in zip(starts, [*starts[1:], rows.num_rows]):
+        out = pa.BufferOutputStream()
+        pq.write_table(rows.slice(start, end - start), out, compression="zstd")
+        packed.append(out.getvalue().to_pybytes())
+    return pa.record_batch([pa.array(ids, pa.int32()), pa.array(packed, pa.binary())], names=["id", "rows"])
+
+
+def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that :func:`pack_by_id` packed."""
+    for batch in batches:
+        for packed in batch.column("rows"):
+            yield from pq.ParquetFile(pa.BufferReader(packed.as_buffer())).iter_batches()
+
+
 def _gf2_times(matrix: list[int], vector: int) -> int:
     total, i = 0, 0
     while vector:

@@ -78,9 +78,13 @@ def name_of_range(ranges: Sequence[Region | SubRange], id_column: str = "range_i
 
 
 def partition_by_range(cells: DataFrame, ranges: Sequence[Region | SubRange], column: str = "row_key") -> DataFrame:
-    """Tag cells with ``range_id`` and give every range a partition of its own."""
+    """Tag cells with ``range_id`` and give every range a partition of its own.
+
+    One task receives a whole range, so cells travel as Parquet columns, which are much smaller than rows.
+    """
     tagged = tag_ranges(cells, ranges, column)
-    return tagged.repartitionById(max(1, len(ranges)), F.col("range_id"))
+    packed = tagged.mapInArrow(partial(tasks.pack_by_id, "range_id"), tasks.PACKED_SCHEMA)
+    return packed.repartitionById(max(1, len(ranges)), F.col("id")).mapInArrow(tasks.unpack, tagged.schema)
 
 
 def split_regions(regions: Sequence[Region], n: int) -> list[SubRange]:
