@@ -9,7 +9,7 @@ written so that no single row, family or column has to fit in one task:
   In hot groups the salt spreads columns over all buckets and the versions
   of one column over some of them.  Column and family markers are first
   aggregated to one maximum per column / family and then copied to the
-  buckets that can hold their cells, so all joins run on one partitioning;
+  buckets that can hold their cells, so puts are shuffled only once;
 * version limits are per-column top-n windows that Spark plans with a
   partial group limit before the shuffle, so at most ``n`` versions of a
   column leave each map task.
@@ -108,7 +108,7 @@ def hot_groups(cells: DataFrame, bucket_cells: int = BUCKET_CELLS) -> DataFrame:
     broadcast at any size of the table.  Counting is a partial aggregation, so a hot group is summed inside each task.
     """
     counts = cells.groupBy("row_key", "family").agg(F.count("*").alias("_n"))
-    share = counts.agg(F.sum("_n")).scalar() / MOST_HOT_GROUPS
+    share = cells.agg(F.count("*")).scalar() / MOST_HOT_GROUPS
     buckets = F.ceil(F.col("_n") / F.lit(bucket_cells)).cast("int")
     hot = (F.col("_n") > bucket_cells) & (F.col("_n") > share)
     return counts.filter(hot).select("row_key", "family", buckets.alias("_buckets"))
@@ -165,12 +165,14 @@ def hidden_flags(
     markers, since these hide puts inside a window from outside it.
 
     Puts are hash-partitioned once on ``(row_key, family, salt)``, together
-    with the ``Delete`` markers, which share their coordinates.  The salt is
+    with the ``Delete`` markers, which share their coordinates, and the newest
+    ``DeleteColumn`` of each column, which is met before the puts it hides
+    when a column is read from its newest version on.  The salt is
     0 except in hot groups (see :func:`hot_groups`), which it splits into
     buckets of about ``bucket_cells`` cells, so one very large row or column
     is spread over many tasks.  The per-column and per-family maxima are
-    copied to the buckets that hold their cells, so both joins reuse that one
-    partitioning (or broadcast the marker side when Spark finds it small).
+    copied to the buckets that hold their cells, so the join with the family
+    markers has the keys of that one partitioning and moves no put again.
     """
     keys = ["row_key", "family", "_salt"]
     exact = cells.filter(F.col("cell_type").isin(PUT, DELETE))
@@ -182,27 +184,31 @@ def hidden_flags(
     exact = _with_buckets(exact, hot).select(
         "row_key", "family", "qualifier", "ts", "value", "seq", is_put.alias("_put"), _salt()
     )
+    per_column = _column_buckets(_with_buckets(
+        cells.filter(F.col("cell_type") == DELETE_COLUMN).groupBy(*COLUMN_KEY).agg(F.max("ts").alias("_column_ts")),
+        hot,
+    )).dropna(subset=COLUMN_KEY)
+    per_family = _with_buckets(
+        cells.filter(F.col("cell_type") == DELETE_FAMILY).groupBy("row_key", "family").agg(F.max("ts").alias("_family_ts")),
+        hot,
+    ).select("row_key", "family", "_family_ts", _every_bucket())
     put_seq = F.when(F.col("_put"), F.col("seq"))
+    newest_first = Window.partitionBy(*keys, "qualifier").orderBy(F.col("ts").desc())
     puts = (
-        exact.repartition(*keys)
+        exact.unionByName(per_column.withColumn("ts", F.col("_column_ts")), allowMissingColumns=True)
+        .repartition(*keys)
         .groupBy(*keys, "qualifier", "ts")
         .agg(
             F.max_by("value", put_seq).alias("value"),
             F.max(put_seq).alias("seq"),
             F.bool_or("_put").alias("_any_put"),
             F.bool_or(~F.col("_put")).alias("by_delete"),
+            F.max("_column_ts").alias("_column_ts"),
         )
+        .withColumn("_column_ts", F.max("_column_ts").over(newest_first))
         .filter("_any_put")
     )
-    per_column = _column_buckets(_with_buckets(
-        cells.filter(F.col("cell_type") == DELETE_COLUMN).groupBy(*COLUMN_KEY).agg(F.max("ts").alias("_column_ts")),
-        hot,
-    ))
-    per_family = _with_buckets(
-        cells.filter(F.col("cell_type") == DELETE_FAMILY).groupBy("row_key", "family").agg(F.max("ts").alias("_family_ts")),
-        hot,
-    ).select("row_key", "family", "_family_ts", _every_bucket())
-    flagged = puts.join(per_column, [*keys, "qualifier"], "left").join(per_family, keys, "left")
+    flagged = puts.join(per_family, keys, "left")
     return flagged.select(
         *VISIBLE_COLUMNS,
         "seq",

@@ -44,13 +44,13 @@ class CopyResult:
 
 
 def resolve_deletes(cells: DataFrame) -> DataFrame:
-    """The live puts of a table, written once by key, for several copies of it to read.
+    """The live puts of a table, written once in files sorted by key, for several copies of it to read.
 
     Deletes come before time windows and version limits, so they are the same for every copy that is not raw.
     """
     live = S.live_puts(cells, keep_seq=True)
     folder = new_work_folder(cells.sparkSession, "live")
-    sink.write_table(live, folder)
+    live.sortWithinPartitions("row_key", "family", "qualifier", F.col("ts").desc()).write.parquet(folder)
     return cells.sparkSession.read.schema(live.schema).parquet(folder)
 
 
