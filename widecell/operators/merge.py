@@ -11,20 +11,22 @@ from widecell.model import COLUMN_KEY, COORDINATE
 from widecell.operators import scan as S
 
 
-def upsert_cells(dest: DataFrame, incoming: DataFrame) -> DataFrame:
+def upsert_cells(dest: DataFrame, incoming: DataFrame, in_order: bool = False) -> DataFrame:
     """The destination's cells with each incoming cell replacing the one at its coordinate.
 
     ``dest`` may repeat coordinates (the highest ``seq`` wins among them);
     incoming cells win over destination cells whatever their ``seq``, since
     the two write orders are not comparable.  One aggregation, so both the
     destination's own duplicates and the overwrite resolve in one shuffle.
-    Merging the same incoming cells again changes nothing.
+    Merging the same incoming cells again changes nothing.  With ``in_order``
+    that shuffle is by ranges of the cell order, ready to be written.
     """
     both = dest.select(*COORDINATE, "value", "seq", F.lit(0).alias("_incoming")).unionByName(
         incoming.select(*COORDINATE, "value", "seq", F.lit(1).alias("_incoming"))
     )
     order = F.struct("_incoming", "seq")
-    return S.by_version(both).groupBy(*COORDINATE).agg(
+    dealt = both.repartitionByRange(*COLUMN_KEY, F.col("ts").desc()) if in_order else S.by_version(both)
+    return dealt.groupBy(*COORDINATE).agg(
         F.max_by("value", order).alias("value"), F.max(order)["seq"].alias("seq")
     ).select(*COORDINATE, "value", "seq")
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from widecell.functions.keys import salted_key, strip_prefix, uint_be_bytes
-from widecell.model import PUT, CopySpec
+from widecell.model import COORDINATE, PUT, CopySpec
 from widecell.operators import ranges as R
 from widecell.operators import scan as S
 from widecell.operators import transform as X
@@ -55,7 +55,8 @@ def resolve_deletes(cells: DataFrame) -> DataFrame:
 
 
 def plan_copy(
-    cells: DataFrame, spec: CopySpec, ranges: list[R.Region | R.SubRange] | None = None, live: DataFrame | None = None
+    cells: DataFrame, spec: CopySpec, ranges: list[R.Region | R.SubRange] | None = None, live: DataFrame | None = None,
+    resolve: bool = True,
 ) -> DataFrame:
     """The cells a copy writes: destination ``row_key`` and family, qualifier, ts, cell_type, value.
 
@@ -63,7 +64,9 @@ def plan_copy(
     default those of ``spec.boundaries``, cut ``spec.region_split`` more times)
     are needed for the running salt, which restarts in every range.  A copy
     that is not raw reads ``live``, the result of :func:`resolve_deletes`, if
-    given.  Also keeps ``source_key``, the key before salting.
+    given.  Also keeps ``source_key``, the key before salting.  Without
+    ``resolve``, which needs a copy of every cell (``spec.every_cell``),
+    repeated coordinates stay and ``seq`` is kept, for a writer that resolves them.
     """
     if ranges is None and spec.boundaries is not None:
         bounds = sorted({bytes(b) for b in spec.boundaries if b})
@@ -73,7 +76,12 @@ def plan_copy(
         # The row range bounds the regions before they are cut, so the cuts divide only what is copied.
         ranges = R.split_regions(R.clip_ranges(ranges, spec.start_row, spec.stop_row), spec.region_split)
     scope = (spec.start_row, spec.stop_row, spec.source_families, spec.start_time, spec.end_time, spec.versions)
-    if live is not None and not spec.all_cells:
+    if not resolve:
+        if not spec.every_cell:
+            raise ValueError("only a copy of every cell can leave repeated coordinates to its writer")
+        scoped = S.select_families(S.filter_row_range(cells, spec.start_row, spec.stop_row), spec.source_families)
+        scanned = S.filter_time_range(scoped, spec.start_time, spec.end_time)
+    elif live is not None and not spec.all_cells:
         scanned = S.scan_live(live, *scope)
     else:
         scanned = S.scan_table(cells, *scope, spec.all_cells)
@@ -93,7 +101,7 @@ def plan_copy(
             out = running_salt(out, ranges, spec.salt_bytes)
         else:
             out = out.withColumn("row_key", salted_key(F.col("source_key"), spec.salt_bytes))
-    return out.select(*WRITTEN_COLUMNS, "source_key")
+    return out.select(*WRITTEN_COLUMNS, "source_key", *([] if resolve else ["seq"]))
 
 
 def running_salt(cells: DataFrame, ranges: list[R.Region | R.SubRange], n: int) -> DataFrame:
@@ -141,8 +149,13 @@ def run_copy(
     spark = cells.sparkSession
     if families is not None:
         check_families(spec, families, source_table, target_table)
-    planned = plan_copy(cells, spec, ranges, live).select(*WRITTEN_COLUMNS)
-    sink.write_table(planned, target)
+    if spec.every_cell:
+        # A range of written keys holds all repeats of its cells, so they are resolved there, without a shuffle more.
+        dealt = plan_copy(cells, spec, ranges, resolve=False).repartitionByRange("row_key")
+        planned = dealt.groupBy(*COORDINATE).agg(F.max_by("value", "seq").alias("value"))
+    else:
+        planned = plan_copy(cells, spec, ranges, live).select(*WRITTEN_COLUMNS)
+    sink.write_table(planned, target, clustered=spec.every_cell)
     counts = count_copied(spark.read.parquet(target)).collect()[0]
     return CopyResult(target, int(counts.rows_copied), int(counts.cells_copied))
 

@@ -22,7 +22,7 @@ MERGED_COLUMNS = ["row_key", "family", "qualifier", "ts", "cell_type", "value"]
 
 def merge_into(table: sink.VersionedTable, incoming: DataFrame) -> str:
     """Upsert ``incoming`` into the current version of ``table`` and commit the result."""
-    return table.commit(M.upsert_cells(table.read(), incoming))
+    return table.commit(M.upsert_cells(table.read(), incoming, in_order=True), in_order=True)
 
 
 def destination_table(spark: SparkSession, tables: str, name: str) -> sink.VersionedTable:

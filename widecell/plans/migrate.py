@@ -12,7 +12,7 @@ from widecell.plans.copy import STANDARD_FAMILIES, plan_copy, run_copy
 from widecell.plans.scans import REPLAY_EDIT_LOG_SQL, edit_cells, merge_edits
 from widecell.plans.sql import crc32_sql
 from widecell.plans.verify import verify_rows
-from widecell.session import checkpoint_root, new_work_folder
+from widecell.session import new_work_folder
 from widecell.sources import sink
 from widecell.sources import tables as src
 
@@ -36,10 +36,17 @@ def _unordered(cells: DataFrame) -> DataFrame:
     return cells.select(*TYPED_COLUMNS, F.lit(0).cast("bigint").alias("seq"))
 
 
+def _stored(cells: DataFrame, folder: str) -> DataFrame:
+    """Cells written to a new folder, for several steps to read."""
+    cells.write.parquet(folder)
+    return cells.sparkSession.read.schema(cells.schema).parquet(folder)
+
+
 def apply_edits(table: sink.VersionedTable, edits: DataFrame, spec: CopySpec = MIGRATION_SPEC) -> None:
     """Merge logged edits into a migrated table as a new version; the same edits again change nothing."""
-    incoming = _unordered(plan_copy(edits, spec))
-    table.commit(M.upsert_cells(_unordered(table.read()), incoming).select(*TYPED_COLUMNS))
+    incoming = plan_copy(edits, spec, resolve=False) if spec.every_cell else _unordered(plan_copy(edits, spec))
+    merged = M.upsert_cells(_unordered(table.read()), incoming, in_order=True)
+    table.commit(merged.select(*TYPED_COLUMNS), in_order=True)
 
 
 def migrate(cells: DataFrame, edits: DataFrame, root: str, families: DataFrame | None = None) -> DataFrame:
@@ -49,14 +56,14 @@ def migrate(cells: DataFrame, edits: DataFrame, root: str, families: DataFrame |
     after a sound migration.
     """
     spark = cells.sparkSession
-    checkpoint_root(spark)
+    edits = _stored(edits, f"{root}/edits")
     bulk = run_copy(cells, MIGRATION_SPEC, f"{root}/bulk", families)
     table = sink.VersionedTable(spark, f"{root}/table")
     table.adopt(bulk.target)
     apply_edits(table, edits)
 
-    finished = S.default_scan(_unordered(table.read())).checkpoint()
-    source = merge_edits(S.select_families(cells, MIGRATION_SPEC.source_families), edits).checkpoint()
+    finished = _stored(S.default_scan(_unordered(table.read())), f"{root}/finished")
+    source = merge_edits(S.select_families(cells, MIGRATION_SPEC.source_families), edits, resolve=False)
     expected = plan_copy(source, READ_SPEC).select(*VISIBLE_COLUMNS)
     verify_rows(expected, finished).filter("status <> 'ok'").write.parquet(f"{root}/differences")
     return finished

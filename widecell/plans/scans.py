@@ -279,16 +279,20 @@ dedup AS (
   FROM merged GROUP BY row_key, family, qualifier, ts, cell_type),""" + LIVE + "," + NEWEST + " SELECT * FROM newest"
 
 
-def merge_edits(cells: DataFrame, edits: DataFrame) -> DataFrame:
+def merge_edits(cells: DataFrame, edits: DataFrame, resolve: bool = True) -> DataFrame:
     """Cells with logged edits applied: at one coordinate the highest edit wins, then the highest ``seq``.
 
     ``edits`` are cells whose ``seq`` is the edit's log sequence number; every
     edit is later than every cell of ``cells``.  Returns one row per coordinate.
+    Without ``resolve`` repeated coordinates stay, for a scan that resolves them
+    itself, and ``seq`` is the order in which they were written.
     """
     both = cells.select(*CELL_COLUMNS, F.lit(0).alias("_prio")).unionByName(
         edits.select(*CELL_COLUMNS, F.lit(1).alias("_prio"))
     )
     order = F.struct("_prio", "seq")
+    if not resolve:
+        return both.withColumn("seq", order).select(*CELL_COLUMNS)
     return S.by_version(both).groupBy(*COORDINATE).agg(
         F.max_by("value", order).alias("value"), F.max(order)["seq"].alias("seq")
     ).select(*CELL_COLUMNS)
